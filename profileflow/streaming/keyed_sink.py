@@ -98,21 +98,38 @@ class KeyedAppender:
             kept = kept.filter(~loses)
             replace = kept.filter(F.col("_prev_key").isNotNull())
             fresh = kept.filter(F.col("_prev_key").isNull())
-            # A replay of this batch: skip ids its first attempt already appended.
+            # A replay of this batch: ids its first attempt already appended.
             own = arrivals.filter(F.col("batch_id") == batch_id).select("id")
-            fresh = fresh.join(own.join(stored, "id", "left_semi"), "id", "left_anti")
+            done = own.join(stored, "id", "left_semi")
         else:
             fresh = kept
+            done = None
 
         kept.select("id", "_key").write.mode("overwrite").parquet(
             self._batch_path("arrivals", batch_id))
         refused.write.mode("overwrite").parquet(self._batch_path("quarantine", batch_id))
-        fresh.select(*STORED_COLUMNS).write.mode("overwrite").parquet(
-            self._batch_path("appended", batch_id))
-        self.table.append(spark.read.parquet(self._batch_path("appended", batch_id)))
+        appended = self._batch_path("appended", batch_id)
+        fresh.select(*STORED_COLUMNS).write.mode("overwrite").parquet(appended)
+        todo = spark.read.parquet(appended)
+        if done is not None:
+            todo = todo.join(done, "id", "left_anti")
+        self.table.append(todo)
         if replace is not None:
             rep_path = self._batch_path("replaced", batch_id)
             replace.select(*STORED_COLUMNS).write.mode("overwrite").parquet(rep_path)
             rep = spark.read.parquet(rep_path)
             if rep.take(1):
+                # Keep the rows being replaced (first attempt only) for running reports.
+                old_rows = self.table.read().join(rep.select("id"), "id", "left_semi")
+                old_rows.write.mode("ignore").parquet(self._batch_path("replaced_old", batch_id))
                 self.table.upsert(rep, self._path("staging"))
+
+    def batch_changes(self, batch_id: int) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+        """Rows batch ``batch_id`` appended, rows it wrote over, and the rows they replaced."""
+        read = self.spark.read.parquet
+        added = read(self._batch_path("appended", batch_id))
+        new = old = None
+        if _folder_exists(self.spark, self._batch_path("replaced_old", batch_id)):
+            new = read(self._batch_path("replaced", batch_id))
+            old = read(self._batch_path("replaced_old", batch_id))
+        return added, new, old

@@ -87,42 +87,46 @@ class KeyedAppender:
         kept, refused = enforce_key(cands, foreign, order, self.provenance)
         kept = kept.withColumn("_key", F.struct(*[F.col(c) for c in order]))
 
-        replace = None
         if arrivals is not None:
             prev = arrivals.filter(F.col("batch_id") < batch_id).groupBy("id").agg(
                 F.min("_key").alias("_prev_key"))
-            kept = kept.join(prev, "id", "left")
-            loses = F.col("_prev_key").isNotNull() & (F.col("_key") >= F.col("_prev_key"))
-            refused = refused.unionByName(kept.filter(loses).select(
-                *self.provenance, "id", F.lit("repeated").alias("reason")))
-            kept = kept.filter(~loses)
-            replace = kept.filter(F.col("_prev_key").isNotNull())
-            fresh = kept.filter(F.col("_prev_key").isNull())
             # A replay of this batch: ids its first attempt already appended.
-            own = arrivals.filter(F.col("batch_id") == batch_id).select("id")
-            done = own.join(stored, "id", "left_semi")
+            done = arrivals.filter(F.col("batch_id") == batch_id).select("id").join(
+                stored, "id", "left_semi").withColumn("_done", F.lit(True))
+            kept = kept.join(prev, "id", "left").join(done, "id", "left")
         else:
-            fresh = kept
-            done = None
-
-        kept.select("id", "_key").write.mode("overwrite").parquet(
+            kept = kept.withColumn("_prev_key", F.lit(None)).withColumn("_done", F.lit(None))
+        has_prev = F.col("_prev_key").isNotNull()
+        action = (F.when(has_prev & (F.col("_key") >= F.col("_prev_key")), "repeated")
+                  .when(has_prev, "replace").otherwise("append"))
+        decided = kept.withColumn("_action", action).drop("_prev_key")
+        # Decide once, from the state as it was; the writes below replace that state.
+        stage = self._batch_path("decided", batch_id)
+        decided.write.mode("overwrite").parquet(stage + "/kept")
+        refused.write.mode("overwrite").parquet(stage + "/refused")
+        decided = spark.read.parquet(stage + "/kept")
+        refused = spark.read.parquet(stage + "/refused")
+
+        winners = decided.filter(F.col("_action") != "repeated")
+        winners.select("id", "_key").write.mode("overwrite").parquet(
             self._batch_path("arrivals", batch_id))
-        refused.write.mode("overwrite").parquet(self._batch_path("quarantine", batch_id))
-        appended = self._batch_path("appended", batch_id)
-        fresh.select(*STORED_COLUMNS).write.mode("overwrite").parquet(appended)
-        todo = spark.read.parquet(appended)
-        if done is not None:
-            todo = todo.join(done, "id", "left_anti")
-        self.table.append(todo)
-        if replace is not None:
+        lost = decided.filter(F.col("_action") == "repeated").select(
+            *self.provenance, "id", F.lit("repeated").alias("reason"))
+        refused.unionByName(lost).write.mode("overwrite").parquet(
+            self._batch_path("quarantine", batch_id))
+        fresh = decided.filter(F.col("_action") == "append")
+        fresh.select(*STORED_COLUMNS).write.mode("overwrite").parquet(
+            self._batch_path("appended", batch_id))
+        self.table.append(fresh.filter(F.col("_done").isNull()).select(*STORED_COLUMNS))
+        replace = decided.filter(F.col("_action") == "replace").select(*STORED_COLUMNS)
+        if replace.take(1):
             rep_path = self._batch_path("replaced", batch_id)
-            replace.select(*STORED_COLUMNS).write.mode("overwrite").parquet(rep_path)
+            replace.write.mode("overwrite").parquet(rep_path)
             rep = spark.read.parquet(rep_path)
-            if rep.take(1):
-                # Keep the rows being replaced (first attempt only) for running reports.
-                old_rows = self.table.read().join(rep.select("id"), "id", "left_semi")
-                old_rows.write.mode("ignore").parquet(self._batch_path("replaced_old", batch_id))
-                self.table.upsert(rep, self._path("staging"))
+            # Keep the rows being replaced (first attempt only) for running reports.
+            old_rows = self.table.read().join(rep.select("id"), "id", "left_semi")
+            old_rows.write.mode("ignore").parquet(self._batch_path("replaced_old", batch_id))
+            self.table.upsert(rep, self._path("staging"))
 
     def batch_changes(self, batch_id: int) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
         """Rows batch ``batch_id`` appended, rows it wrote over, and the rows they replaced."""

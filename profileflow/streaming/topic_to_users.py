@@ -30,7 +30,10 @@ def message_candidates(messages: DataFrame) -> DataFrame:
 
 
 class TopicUsersSink:
-    """``foreachBatch`` target: one micro-batch of raw topic rows into the users table."""
+    """``foreachBatch`` target: one micro-batch of raw topic rows into the users table.
+
+    ``on_append(appender, batch_id)`` runs after each batch is applied.
+    """
 
     def __init__(self, spark: SparkSession, table: UsersTable, work: str, on_append=None):
         self.appender = KeyedAppender(spark, table, work, ARRIVAL, PROVENANCE)
@@ -39,7 +42,7 @@ class TopicUsersSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.appender.process(message_candidates(batch), batch_id)
         if self.on_append is not None:
-            self.on_append(batch_id)
+            self.on_append(self.appender, batch_id)
 
 
 def stream_topic_to_users(spark: SparkSession, topic_path: str, table: UsersTable, work: str,

@@ -30,8 +30,11 @@ PROFILE = "_profile"  # VARIANT column holding results[0]
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Rows with the same response_id are copies of one landed response."""
-    return responses.dropDuplicates(["response_id"])
+    """One row per response: rows with the same response_id are identical copies.
+
+    Callers project first, so the shuffle carries only the columns a job needs.
+    """
+    return responses.distinct()
 
 
 def leaf_column(dotted: str) -> str:
@@ -68,15 +71,23 @@ def reject_reason(leaves=API_LEAVES, check_uuid: bool = True) -> Column:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Distinct responses with leaves and ``reason`` (NULL when accepted)."""
-    df = with_leaves(with_profile(distinct_responses(responses)))
-    return df.withColumn("reason", reject_reason())
+    """Every landed row with its leaves and ``reason`` (NULL when accepted).
+
+    Copies of a response classify alike; project the needed columns and
+    apply :func:`distinct_responses` to count each response once.
+    """
+    df = with_leaves(with_profile(responses))
+    return with_computed(df, {"reason": reject_reason()})
 
 
 def _text(dotted: str) -> Column:
     return J.as_text(F.col(leaf_column(dotted)))
 
 
+FLAT_OUTPUT = ["id", "first_name", "last_name", "gender", "address", "post_code", "email",
+               "username", "dob", "registered_date", "phone", "picture", "age"]
+
+
 def flat_profile_columns() -> list[Column]:
     """The 13 flat-profile fields from the leaf columns, in producer order."""
     return [
@@ -110,13 +121,15 @@ def accepted_profiles(responses: DataFrame, keep=("response_id", "run_id", "fetc
     """
     df = classify_responses(responses).filter(F.col("reason").isNull())
     extras = [_text(d).alias(name) for name, d in (extra or {}).items()]
-    return df.select(*keep, *flat_profile_columns(), *extras)
+    flat = with_computed(df, {name: col for name, col in zip(
+        [*FLAT_OUTPUT, *(extra or {})], [*flat_profile_columns(), *extras])}, keep=list(keep))
+    return distinct_responses(flat)
 
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:
     """Every rejected response with its reason."""
     df = classify_responses(responses).filter(F.col("reason").isNotNull())
-    return df.select("response_id", "run_id", "http_status", "reason")
+    return distinct_responses(df.select("response_id", "run_id", "http_status", "reason"))
 
 
 def compact_profiles(responses: DataFrame) -> DataFrame:
@@ -126,18 +139,18 @@ def compact_profiles(responses: DataFrame) -> DataFrame:
     profile reads; the uuid is not consulted. The id is nondeterministic, so
     write the result before keying on it.
     """
-    df = with_leaves(with_profile(distinct_responses(responses)), COMPACT_LEAVES)
+    df = with_leaves(with_profile(responses), COMPACT_LEAVES)
     df = df.filter(reject_reason(COMPACT_LEAVES, check_uuid=False).isNull())
-    return df.select(
+    compact = distinct_responses(df.select(
         "response_id",
-        new_uuid4().alias("id"),
         _text("name.first").alias("first_name"),
         _text("name.last").alias("last_name"),
         _text("gender").alias("gender"),
         _address().alias("address"),
         _text("location.postcode").alias("post_code"),
         _text("email").alias("email"),
-    )
+    ))
+    return compact.select("response_id", new_uuid4().alias("id"), *compact.columns[1:])
 
 
 def leaf_presence(responses: DataFrame) -> DataFrame:
@@ -146,16 +159,17 @@ def leaf_presence(responses: DataFrame) -> DataFrame:
     Considered: bodies that are JSON objects with a non-empty results array.
     One aggregation pass, then one row per leaf.
     """
-    df = with_leaves(with_profile(distinct_responses(responses)))
+    df = with_leaves(with_profile(responses))
     df = df.filter(F.col(PROFILE).isNotNull())
+    # Per leaf a state code: 0 present, 1 JSON null, 2 absent; one row per response.
+    states = [F.when(F.col(leaf_column(d)).isNull(), 2).when(
+        J.is_json_null(F.col(leaf_column(d))), 1).otherwise(0).alias(f"s{i}")
+        for i, d in enumerate(API_LEAVES)]
+    df = distinct_responses(df.select("response_id", *states))
     aggs = []
-    for d in API_LEAVES:
-        x = F.col(leaf_column(d))
-        aggs += [
-            F.sum(F.when(x.isNotNull() & ~J.is_json_null(x), 1).otherwise(0)).alias(f"p{len(aggs)}"),
-            F.sum(F.when(J.is_json_null(x), 1).otherwise(0)).alias(f"p{len(aggs) + 1}"),
-            F.sum(F.when(x.isNull(), 1).otherwise(0)).alias(f"p{len(aggs) + 2}"),
-        ]
+    for i, _ in enumerate(API_LEAVES):
+        x = F.col(f"s{i}")
+        aggs += [F.count(F.when(x == k, 1)).alias(f"p{3 * i + k}") for k in range(3)]
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(d).alias("leaf"),

@@ -54,24 +54,41 @@ def raw_field(name: str) -> Column:
     return J.as_text(x).alias(name)
 
 
-def decode_messages(messages: DataFrame, keep=MESSAGE_COLUMNS, value: str = "value") -> DataFrame:
-    """Decode each message into the typed profile event, carrying ``keep`` columns."""
+def decode_messages(messages: DataFrame, keep=MESSAGE_COLUMNS, value: str = "value",
+                    fields=FLAT_FIELDS) -> DataFrame:
+    """Decode each row into the typed profile event, carrying ``keep`` columns.
+
+    Rows landed twice decode twice; see :func:`decode_distinct`.
+    """
     df = with_computed(messages, {"_obj": profile_object(F.col(value))}, keep=list(keep))
     df = with_fields(df, "_obj")
-    return df.select(*keep, *[typed_field(f) for f in FLAT_FIELDS])
+    return with_computed(df, {f: typed_field(f) for f in fields}, keep=list(keep))
+
+
+def decode_distinct(messages: DataFrame, keep=MESSAGE_COLUMNS, fields=FLAT_FIELDS) -> DataFrame:
+    """One decoded row per message (topic, partition, offset) with ``keep`` + ``fields``.
+
+    Copies of a message decode alike, so de-duplicating after the decode
+    shuffles only the decoded columns a job needs, not the raw values.
+    """
+    cols = [c for c in keep if c != "topic"]
+    dec = decode_messages(messages, keep=["topic", *cols], fields=fields)
+    return dec.distinct().drop("topic")
 
 
 def decode_raw(messages: DataFrame, keep=MESSAGE_COLUMNS, value: str = "value") -> DataFrame:
     """Decode each message into the 13 fields as sent, dates left as text."""
     df = with_computed(messages, {"_obj": profile_object(F.col(value))}, keep=list(keep))
     df = with_fields(df, "_obj")
-    return df.select(*keep, *[raw_field(f) for f in FLAT_FIELDS])
+    return with_computed(df, {f: raw_field(f) for f in FLAT_FIELDS}, keep=list(keep))
 
 
 def decode_ids(messages: DataFrame, keep=MESSAGE_COLUMNS, value: str = "value") -> DataFrame:
-    """Only the decoded id of each message (cheaper than a full decode)."""
-    obj = profile_object(F.col(value))
-    return messages.select(*keep, J.as_text(J.leaf(obj, "id")).alias("id"))
+    """The decoded id of each distinct message (cheaper than a full decode)."""
+    cols = [c for c in keep if c != "topic"]
+    df = with_computed(messages, {"_obj": profile_object(F.col(value))}, keep=["topic", *cols])
+    ids = df.select("topic", *cols, J.as_text(J.leaf(F.col("_obj"), "id")).alias("id"))
+    return ids.distinct().drop("topic")
 
 
 def decode_elements(elements: DataFrame, keep, element: str = "element", raw: bool = False) -> DataFrame:
@@ -80,4 +97,4 @@ def decode_elements(elements: DataFrame, keep, element: str = "element", raw: bo
                        keep=list(keep))
     df = with_fields(df, "_obj")
     conv = raw_field if raw else typed_field
-    return df.select(*keep, *[conv(f) for f in FLAT_FIELDS])
+    return with_computed(df, {f: conv(f) for f in FLAT_FIELDS}, keep=list(keep))

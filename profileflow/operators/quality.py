@@ -61,22 +61,28 @@ def width_failure(columns=WIDTH_CHECKED_COLUMNS) -> Column:
 
 
 def field_conformance(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Per flat field: n_ok, n_missing, n_null and n_wrong_type over JSON-object messages."""
+    """Per flat field: n_ok, n_missing, n_null and n_wrong_type over JSON-object messages.
+
+    ``messages`` holds the message key columns and ``value``; copies count once.
+    """
+    from profileflow.functions.once import with_computed
     from profileflow.operators.decode import field_column, profile_object, with_fields
-    df = messages.select(profile_object(F.col(value)).alias("_obj")).filter(
+    key = [c for c in messages.columns if c != value]
+    df = with_computed(messages, {"_obj": profile_object(F.col(value))}, keep=key).filter(
         F.col("_obj").isNotNull())
     df = with_fields(df, "_obj")
-    aggs = []
+    # Per field a state code (0 ok, 1 missing, 2 null, 3 wrong type); one row per message.
+    states = []
     for i, f in enumerate(FLAT_FIELDS):
         x = F.col(field_column(f))
-        ok = _type_ok(f, x)
-        present = x.isNotNull() & ~J.is_json_null(x)
-        aggs += [
-            F.sum(F.when(present & ok, 1).otherwise(0)).alias(f"_ok{i}"),
-            F.sum(F.when(x.isNull(), 1).otherwise(0)).alias(f"_mi{i}"),
-            F.sum(F.when(J.is_json_null(x), 1).otherwise(0)).alias(f"_nu{i}"),
-            F.sum(F.when(present & ~ok, 1).otherwise(0)).alias(f"_wr{i}"),
-        ]
+        states.append(F.when(x.isNull(), 1).when(J.is_json_null(x), 2)
+                      .when(_type_ok(f, x), 0).otherwise(3).alias(f"s{i}"))
+    df = df.select(*key, *states).distinct()
+    aggs = []
+    for i, _ in enumerate(FLAT_FIELDS):
+        x = F.col(f"s{i}")
+        aggs += [F.count(F.when(x == k, 1)).alias(f"_{p}{i}")
+                 for k, p in ((0, "ok"), (1, "mi"), (2, "nu"), (3, "wr"))]
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(f).alias("field"),

@@ -35,7 +35,8 @@ def api_body_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_summary_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: responses, accepted ones and rejected ones by reason."""
-    df = A.classify_responses(_responses(spark, data_dir))
+    df = A.distinct_responses(A.classify_responses(_responses(spark, data_dir)).select(
+        "response_id", "run_id", "reason"))
     reason = F.col("reason")
     return df.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_responses"),

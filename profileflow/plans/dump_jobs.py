@@ -15,7 +15,6 @@ from profileflow.sinks.topic import publish_to_folder, to_messages
 from profileflow.sinks.users_table import UsersTable
 from profileflow.sources.dumps import dump_elements, unparseable_dumps, with_parsed_content
 from profileflow.sources.tables import read_table
-from profileflow.sources.topic import distinct_messages
 
 POSITION = ["file_id", "position"]
 
@@ -87,8 +86,8 @@ def dump_to_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = distinct_messages(read_table(spark, data_dir, "topic_messages"))
-    return D.decode_ids(msgs, keep=[])
+    return D.decode_ids(read_table(spark, data_dir, "topic_messages"),
+                        keep=["partition", "offset"]).select("id")
 
 
 def dump_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from profileflow.operators import identity as I
 from profileflow.operators import names as N
-from profileflow.operators.decode import decode_messages
+from profileflow.operators.decode import decode_distinct
 from profileflow.operators.ordering import first_per_key
 from profileflow.session import run_folder, use_utc
 from profileflow.sources.tables import read_table
-from profileflow.sources.topic import distinct_messages
 from profileflow.sources.users import typed_users
 
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -23,8 +22,8 @@ MERGED_FIELDS = ["id", "first_name", "last_name", "gender", "address", "post_cod
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    msgs = distinct_messages(read_table(spark, data_dir, "topic_messages"))
-    return decode_messages(msgs, keep=ARRIVAL).filter(F.col("id").isNotNull())
+    msgs = read_table(spark, data_dir, "topic_messages")
+    return decode_distinct(msgs, keep=ARRIVAL).filter(F.col("id").isNotNull())
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

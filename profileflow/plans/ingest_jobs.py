@@ -28,8 +28,8 @@ def split_responses(responses: DataFrame, work: str) -> tuple[DataFrame, DataFra
     """
     spark = responses.sparkSession
     df = A.classify_responses(responses)
-    df = df.select("response_id", "run_id", "fetched_at", "http_status", "reason",
-                   *A.flat_profile_columns())
+    df = A.distinct_responses(df.select("response_id", "run_id", "fetched_at", "http_status",
+                                        "reason", *A.flat_profile_columns()))
     df.write.mode("overwrite").parquet(work + "/classified")
     staged = spark.read.parquet(work + "/classified")
     accepted = staged.filter(F.col("reason").isNull()).drop("reason", "http_status")

@@ -57,7 +57,8 @@ def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: state, duration, responses landed and accepted, dumps and dump records."""
     runs = _runs(spark, data_dir)
-    resp = A.classify_responses(read_table(spark, data_dir, "api_responses"))
+    resp = A.distinct_responses(A.classify_responses(
+        read_table(spark, data_dir, "api_responses")).select("response_id", "run_id", "reason"))
     per_run = resp.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("_resp"), F.count(F.when(F.col("reason").isNull(), 1)).alias("_acc"))
     dumps = with_parsed_content(read_table(spark, data_dir, "dump_files").select("run_id",

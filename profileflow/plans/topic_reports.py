@@ -13,22 +13,24 @@ from profileflow.operators import decode as D
 from profileflow.operators.ordering import first_per_key, max_before_in_group, previous_in_group
 from profileflow.operators.quality import field_conformance, width_violations
 from profileflow.operators.sketches import heavy_hitters
-from profileflow.schemas import FLAT_FIELDS
+from profileflow.schemas import FLAT_FIELDS, MESSAGE_KEY, WIDTH_CHECKED_COLUMNS
 from profileflow.session import use_utc
 from profileflow.sources.tables import read_table
-from profileflow.sources.topic import distinct_messages
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 HOUR_S = 3600
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed topic rows (copies included; jobs de-duplicate what they project)."""
     use_utc(spark)
-    return distinct_messages(read_table(spark, data_dir, "topic_messages"))
+    return read_table(spark, data_dir, "topic_messages")
 
 
-def _decoded(spark: SparkSession, data_dir: str, keep=D.MESSAGE_COLUMNS) -> DataFrame:
-    return D.decode_messages(_messages(spark, data_dir), keep=keep)
+def _decoded(spark: SparkSession, data_dir: str, fields=FLAT_FIELDS,
+             keep=D.MESSAGE_COLUMNS) -> DataFrame:
+    """One decoded row per distinct message, with only ``keep`` + ``fields``."""
+    return D.decode_distinct(_messages(spark, data_dir), keep=keep, fields=fields)
 
 
 def _first_arrivals(decoded: DataFrame, values: list[str]) -> DataFrame:
@@ -43,7 +45,7 @@ def topic_decode_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ids per supplied age, each id counted with the age of its first arrival."""
-    firsts = _first_arrivals(_decoded(spark, data_dir), ["age"])
+    firsts = _first_arrivals(_decoded(spark, data_dir, ["id", "age"]), ["age"])
     return firsts.filter(F.col("age").isNotNull()).groupBy("age").agg(
         F.count(F.lit(1)).alias("n_users"))
 
@@ -58,7 +60,7 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_age_quantiles(spark: SparkSession, data_dir: str,
                          quantiles=(0.25, 0.5, 0.75, 0.9, 0.99)) -> DataFrame:
     """Quartiles and upper percentiles of the supplied age (rank error 1/10000 of n)."""
-    ages = _decoded(spark, data_dir).select("age").filter(F.col("age").isNotNull())
+    ages = _decoded(spark, data_dir, ["age"]).select("age").filter(F.col("age").isNotNull())
     qs = F.array(*[F.lit(q) for q in quantiles])
     est = ages.agg(F.percentile_approx("age", qs, 10000).alias("_ages"))
     return est.select(F.inline(F.arrays_zip(qs.alias("q"), F.col("_ages").alias("age")))).select(
@@ -67,21 +69,22 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str,
 
 def approx_top_post_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post codes above 1% of messages with a post code, from one bounded-memory pass."""
-    codes = _decoded(spark, data_dir).select("post_code")
+    codes = _decoded(spark, data_dir, ["post_code"]).select("post_code")
     hh = heavy_hitters(codes, "post_code", share=0.0095, capacity=2000)
     return hh.select(F.col("item").alias("post_code"), F.col("n_estimate").cast("bigint"))
 
 
 def column_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded messages whose stored text fields exceed the table's widths."""
-    dec = _decoded(spark, data_dir)
+    dec = _decoded(spark, data_dir, [c for c in FLAT_FIELDS if c in WIDTH_CHECKED_COLUMNS],
+                   keep=["partition", "offset"])
     out = width_violations(dec, ["partition", "offset", "id"])
     return out.select("partition", "offset", "column_name", "n_chars", "id")
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the stored key refuses: null id, id already stored, or a repeat of an earlier arrival."""
-    dec = _decoded(spark, data_dir).select(*ARRIVAL, "id")
+    dec = _decoded(spark, data_dir, ["id"]).select(*ARRIVAL, "id")
     stored = read_table(spark, data_dir, "users").select("id").withColumn("_stored", F.lit(True))
     firsts = _first_arrivals(dec, []).select(
         "id", F.struct(*[F.col(c) for c in ARRIVAL]).alias("_first"))
@@ -112,7 +115,7 @@ def message_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_field_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flat field: messages where it is fine, missing, null or of the wrong type."""
-    out = field_conformance(_messages(spark, data_dir).select("value"))
+    out = field_conformance(_messages(spark, data_dir).select(*MESSAGE_KEY, "value"))
     return out.select("field", "n_ok", "n_missing", "n_null", "n_wrong_type")
 
 
@@ -125,7 +128,8 @@ def messages_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_code_integer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post codes an integer-typed field would lose (not digits) or alter (leading zero)."""
-    codes = _decoded(spark, data_dir).select("post_code").filter(F.col("post_code").isNotNull())
+    codes = _decoded(spark, data_dir, ["post_code"]).select("post_code").filter(
+        F.col("post_code").isNotNull())
     counts = codes.groupBy("post_code").agg(F.count(F.lit(1)).alias("n_messages"))
     pc = F.col("post_code")
     reason = (F.when(~pc.rlike(r"^[0-9]+$"), "not_numeric")
@@ -137,7 +141,7 @@ def post_code_integer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For repeated ids, each message whose fields differ from the id's previous message."""
     dec = _decoded(spark, data_dir).filter(F.col("id").isNotNull())
-    values = [f for f in FLAT_FIELDS]
+    values = list(FLAT_FIELDS)
     hour = F.floor(F.unix_seconds("timestamp") / HOUR_S)
     withprev = previous_in_group(dec, ["id"], ARRIVAL, values, bucket=hour)
     diffs = F.array(*[F.when(~F.col(f).eqNullSafe(F.col("prev_" + f)), F.lit(f)) for f in values])
@@ -152,8 +156,9 @@ def replay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     raw = read_table(spark, data_dir, "topic_messages").select("topic", "partition", "offset",
                                                                "value")
-    per_msg = raw.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("_copies"), F.first("value").alias("value"))
+    # Copies are identical rows, so grouping by key and value is grouping by key.
+    per_msg = raw.groupBy("topic", "partition", "offset", "value").agg(
+        F.count(F.lit(1)).alias("_copies"))
     out = per_msg.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_messages"),
@@ -165,7 +170,7 @@ def replay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose timestamp trails an earlier message of their partition by over an hour."""
-    msgs = _messages(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    msgs = _messages(spark, data_dir).select("topic", "partition", "offset", "timestamp").distinct()
     block = F.floor(F.col("offset") / 100_000)
     df = max_before_in_group(msgs, ["topic", "partition"], "offset", "timestamp", block,
                              out_col="max_earlier")
@@ -177,7 +182,7 @@ def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: end of log, committed offset, lag and last commit time."""
-    msgs = _messages(spark, data_dir).groupBy("partition").agg(
+    msgs = _messages(spark, data_dir).select("partition", "offset").groupBy("partition").agg(
         (F.max("offset") + 1).alias("log_end"))
     commits = read_table(spark, data_dir, "consumer_commits").groupBy("partition").agg(
         F.max("end_offset").alias("_committed"), F.max("committed_at").alias("last_commit_at"))

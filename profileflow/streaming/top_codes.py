@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.operators.decode import decode_messages
+from profileflow.operators.decode import decode_distinct
 from profileflow.operators.ordering import first_per_key
 from profileflow.operators.reports import ranked_top
-from profileflow.sources.topic import distinct_messages, read_topic_stream
+from profileflow.sources.topic import read_topic_stream
 from profileflow.streaming.keyed_sink import _folder_exists
 
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -31,8 +31,8 @@ class TopCodesState:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        dec = decode_messages(distinct_messages(batch), keep=ARRIVAL).select(
-            "id", "post_code", *ARRIVAL).filter(F.col("id").isNotNull())
+        dec = decode_distinct(batch, keep=ARRIVAL, fields=["id", "post_code"]).filter(
+            F.col("id").isNotNull())
         firsts = first_per_key(dec, ["id"], ARRIVAL, ["post_code"]).select(
             "id", "post_code", F.struct(*[F.col(c) for c in ARRIVAL]).alias("_key"))
         ids_path = self.work + "/ids"

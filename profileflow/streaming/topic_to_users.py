@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profileflow.operators.decode import decode_messages
+from profileflow.operators.decode import decode_distinct
 from profileflow.schemas import STORED_COLUMNS
 from profileflow.sinks.users_table import UsersTable
-from profileflow.sources.topic import distinct_messages, read_topic_stream
+from profileflow.sources.topic import read_topic_stream
 from profileflow.streaming.keyed_sink import KeyedAppender
 
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -25,7 +25,7 @@ PROVENANCE = ["partition", "offset"]
 
 def message_candidates(messages: DataFrame) -> DataFrame:
     """Typed stored columns plus arrival order for each distinct message."""
-    dec = decode_messages(distinct_messages(messages), keep=ARRIVAL)
+    dec = decode_distinct(messages, keep=ARRIVAL, fields=STORED_COLUMNS)
     return dec.select(*STORED_COLUMNS, *ARRIVAL)
 
 

@@ -114,16 +114,20 @@ def _address() -> Column:
 
 
 def accepted_profiles(responses: DataFrame, keep=("response_id", "run_id", "fetched_at"),
-                      extra: dict[str, str] | None = None) -> DataFrame:
+                      extra: dict[str, str] | None = None, fields=None) -> DataFrame:
     """One flat profile per accepted response, from ``results[0]`` only.
 
+    ``fields`` limits the flat fields computed (all 13 by default) and
     ``extra`` adds leaves by name, for example ``{"country": "location.country"}``.
+    Copies of a response are collapsed after this projection, so the
+    shuffle carries only the requested columns. ``keep`` must hold response_id.
     """
     df = classify_responses(responses).filter(F.col("reason").isNull())
-    extras = [_text(d).alias(name) for name, d in (extra or {}).items()]
-    flat = with_computed(df, {name: col for name, col in zip(
-        [*FLAT_OUTPUT, *(extra or {})], [*flat_profile_columns(), *extras])}, keep=list(keep))
-    return distinct_responses(flat)
+    wanted = list(fields) if fields is not None else FLAT_OUTPUT
+    columns = dict(zip(FLAT_OUTPUT, flat_profile_columns()))
+    computed = {name: columns[name] for name in wanted}
+    computed.update({name: _text(d) for name, d in (extra or {}).items()})
+    return distinct_responses(with_computed(df, computed, keep=list(keep)))
 
 
 def quarantined_responses(responses: DataFrame) -> DataFrame:

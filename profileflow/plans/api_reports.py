@@ -21,7 +21,8 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registrations_from_api_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted API profiles per UTC registration year, straight from the landed bodies."""
-    prof = A.accepted_profiles(_responses(spark, data_dir), keep=("response_id",))
+    prof = A.accepted_profiles(_responses(spark, data_dir), keep=("response_id",),
+                               fields=["registered_date"])
     reg = parse_iso_utc(F.col("registered_date"))
     return (prof.select(reg.alias("_reg")).filter(F.col("_reg").isNotNull())
             .groupBy(utc_year(F.col("_reg")).alias("year"))
@@ -52,20 +53,20 @@ def api_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted responses and distinct ids per country."""
-    prof = _with_country(spark, data_dir).filter(F.col("country").isNotNull())
+    prof = _with_country(spark, data_dir, ["id"]).filter(F.col("country").isNotNull())
     return prof.groupBy("country").agg(
         F.count_distinct("id").alias("n_users"),
         F.count(F.lit(1)).alias("n_responses"))
 
 
-def _with_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_country(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
     return A.accepted_profiles(_responses(spark, data_dir), keep=("response_id",),
-                               extra={"country": "location.country"})
+                               extra={"country": "location.country"}, fields=fields)
 
 
 def gender_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ids per (country, gender) and their share within the country."""
-    prof = _with_country(spark, data_dir).filter(
+    prof = _with_country(spark, data_dir, ["id", "gender"]).filter(
         F.col("country").isNotNull() & F.col("gender").isNotNull())
     counts = prof.groupBy("country", "gender").agg(F.count_distinct("id").alias("n_users"))
     return share_of_total(counts, partition=["country"]).select(
@@ -74,7 +75,7 @@ def gender_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_post_codes_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three post codes with the most distinct ids in each country."""
-    prof = _with_country(spark, data_dir).filter(
+    prof = _with_country(spark, data_dir, ["id", "post_code"]).filter(
         F.col("country").isNotNull() & F.col("post_code").isNotNull())
     counts = prof.groupBy("country", "post_code").agg(F.count_distinct("id").alias("n_users"))
     top = top_k_per_group(counts, ["country"],
@@ -85,7 +86,7 @@ def top_post_codes_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_post_codes_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct post codes per country (HyperLogLog++, 1% standard error)."""
-    prof = _with_country(spark, data_dir).filter(F.col("country").isNotNull())
+    prof = _with_country(spark, data_dir, ["post_code"]).filter(F.col("country").isNotNull())
     return prof.groupBy("country").agg(
         F.approx_count_distinct("post_code", 0.01).cast("bigint").alias("n_codes_estimate"),
         F.count(F.lit(1)).alias("n_responses"))
@@ -93,8 +94,8 @@ def approx_distinct_post_codes_per_country(spark: SparkSession, data_dir: str) -
 
 def age_dob_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted profiles whose supplied age differs from the age computed at fetch time."""
-    prof = A.accepted_profiles(_responses(spark, data_dir),
-                               keep=("response_id", "fetched_at"))
+    prof = A.accepted_profiles(_responses(spark, data_dir), keep=("response_id", "fetched_at"),
+                               fields=["id", "dob", "age"])
     df = prof.select("response_id", "id", parse_iso_utc(F.col("dob")).alias("dob"),
                      "fetched_at", F.col("age").alias("supplied_age"))
     df = df.filter(F.col("supplied_age").isNotNull() & F.col("dob").isNotNull())

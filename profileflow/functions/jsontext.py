@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space trimmed around a JSON document: Unicode white space plus the
-# ASCII separators U+001C..U+001F. A byte-order mark is not white space.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space trimmed around a JSON document: tab, line feed, vertical tab, form feed,
+# carriage return, U+001C..U+001F, space, U+0085, U+00A0, U+1680, U+2000..U+200A,
+# U+2028, U+2029, U+202F, U+205F and U+3000. A byte-order mark is not white space.
+WHITE_SPACE = "".join(chr(c) for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def trim_space(text: Column) -> Column:
     """Drop surrounding white space (Unicode included) from a document."""
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def utf8_text(value: Column) -> Column:

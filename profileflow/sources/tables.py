@@ -9,6 +9,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables of raw text (JSON bodies, message values, dump contents) whose rows are
+# costly to parse: spread over all cores when the files give too few splits.
+PARSED_TABLES = ("api_responses", "topic_messages", "dump_files")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from the folder ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in PARSED_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core for CPU-heavy rows when the scan yields fewer splits than cores.
+
+    Large inputs already yield many splits and are returned unchanged; a
+    small table landed as one file would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

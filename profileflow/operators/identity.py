@@ -6,8 +6,8 @@ DataFrames: each round takes the smallest label per value, then per id,
 then replaces every label by its own label's label. A value shared by a
 huge number of ids is one aggregation key (reduced map-side) and one
 skewed join key (split by adaptive execution); no pairs of ids are ever
-generated. Lineage is cut by checkpointing into ``spark.checkpoint.dir``
-every round, so a lost executor recomputes at most one round.
+generated. Each round's labels are written to a folder under
+``spark.checkpoint.dir``, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -32,31 +32,40 @@ def identity_links(profiles: DataFrame) -> DataFrame:
     return links.filter(F.col("value").isNotNull()).distinct()
 
 
-def connected_ids(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per linked id, ``label``: the smallest id of its connected component."""
-    links = links.checkpoint()
-    labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+def connected_ids(links: DataFrame, work: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Per linked id, ``label``: the smallest id of its connected component.
+
+    Every round's labels are written under ``work`` and read back, which
+    cuts the lineage and lets a lost executor resume from the last round.
+    """
+    spark = links.sparkSession
+    links.write.mode("overwrite").parquet(f"{work}/links")
+    links = spark.read.parquet(f"{work}/links")
+    labels = links.select("id").distinct().withColumn("label", F.col("id"))
+    for i in range(max_rounds):
         per_value = links.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
         per_id = links.join(per_value, "value").groupBy("id").agg(F.min("vlabel").alias("cand"))
         step = labels.join(per_id, "id", "left").select(
-            "id", F.least("label", F.coalesce("cand", "label")).alias("label"))
+            "id", F.col("label").alias("old"),
+            F.least("label", F.coalesce("cand", "label")).alias("label"))
         # Pointer jumping: take the label of the label.
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-        new = jump.select(F.col("a.id").alias("id"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        jump = step.alias("a").join(step.select("id", "label").alias("b"),
+                                    F.col("a.label") == F.col("b.id"), "left")
+        label = F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
+        out = jump.select(F.col("a.id").alias("id"), label.alias("label"),
+                          (label != F.col("a.old")).alias("changed"))
+        path = f"{work}/labels/round={i}"
+        out.write.mode("overwrite").parquet(path)
+        new = spark.read.parquet(path)
+        labels = new.select("id", "label")
+        if not new.filter(F.col("changed")).take(1):
             return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def clusters(profiles: DataFrame) -> DataFrame:
+def clusters(profiles: DataFrame, work: str) -> DataFrame:
     """``id, cluster_id, cluster_size`` for ids in clusters of two or more."""
-    labels = connected_ids(identity_links(profiles))
+    labels = connected_ids(identity_links(profiles), work)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = labels.join(sizes.filter(F.col("cluster_size") >= 2), "label")
     return out.select("id", F.col("label").alias("cluster_id"), "cluster_size")

@@ -28,15 +28,15 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids sharing an e-mail, phone or username, directly or through a chain."""
-    run_folder(spark, "identity_clusters")
-    return I.clusters(_profiles(spark, data_dir).select("id", "email", "phone", "username"))
+    work = run_folder(spark, "identity_clusters")
+    return I.clusters(_profiles(spark, data_dir).select("id", "email", "phone", "username"), work)
 
 
 def identity_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged best profile per identity cluster (latest non-null value per field)."""
     profiles = _profiles(spark, data_dir)
     work = run_folder(spark, "identity_golden_record")
-    members = I.clusters(profiles.select("id", "email", "phone", "username"))
+    members = I.clusters(profiles.select("id", "email", "phone", "username"), work)
     members.write.parquet(work + "/members")
     members = spark.read.parquet(work + "/members")
     stored = typed_users(read_table(spark, data_dir, "users"))

@@ -84,14 +84,15 @@ def test_frequent_items_error_bound(spark):
         assert c - n / (capacity + 1) <= e <= c
 
 
-def test_identity_chains(spark):
+def test_identity_chains(spark, tmp_path):
     # Made-up contact details: a-b share an e-mail (case and spaces differ), b-c a phone,
     # c-d a username; e has an empty phone and f a null e-mail, which never link.
     rows = [("a", " Ann@X.org", "1", "ua"), ("b", "ann@x.org ", "2", "ub"),
             ("b", None, "3", None), ("c", "c@x", "3", "uc"), ("d", "d@x", "4", "uc"),
             ("e", "e@x", "", "ue"), ("f", None, "", "uf"), ("g", "g@x", "9", "ug")]
     df = spark.createDataFrame(rows, "id string, email string, phone string, username string")
-    got = {r.id: (r.cluster_id, r.cluster_size) for r in I.clusters(df).collect()}
+    got = {r.id: (r.cluster_id, r.cluster_size)
+           for r in I.clusters(df, str(tmp_path / "cc")).collect()}
     assert got == {i: ("a", 4) for i in "abcd"}
 
 

@@ -79,12 +79,13 @@ def cumulative_registrations(users: DataFrame) -> DataFrame:
     return per_year.withColumn("total_to_date", F.sum("n_users").over(w).cast("bigint"))
 
 
-def dashboard_report(users: DataFrame, k: int = TOP_K) -> DataFrame:
+def dashboard_report(users: DataFrame, k: int = TOP_K, staging: str | None = None) -> DataFrame:
     """All dashboard figures as one long result: ``metric, label, n_users, share``.
 
-    One scan and one aggregation with grouping sets produce the gender,
-    post-code and year counts together; the branches below read that one
-    aggregate (Spark reuses its shuffle), so the table is read once.
+    One scan and one aggregation produce the gender, post-code and year
+    counts together (each row feeds every figure). With ``staging`` the
+    counts are written there and the figures read that small table, so the
+    users table is scanned once.
     """
     base = with_registration(users).select(
         "gender", "post_code",
@@ -98,6 +99,9 @@ def dashboard_report(users: DataFrame, k: int = TOP_K) -> DataFrame:
     )).alias("g")).select("g.metric", "g.label")
     exploded = exploded.filter((F.col("metric") == "total_users") | F.col("label").isNotNull())
     counts = exploded.groupBy("metric", "label").agg(F.count(F.lit(1)).alias("n_users"))
+    if staging is not None:
+        from profileflow.session import stage
+        counts = stage(counts, staging)
 
     total = counts.filter(F.col("metric") == "total_users").agg(
         F.coalesce(F.sum("n_users"), F.lit(0)).cast("bigint").alias("n_users")).select(

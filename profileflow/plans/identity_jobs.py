@@ -11,7 +11,7 @@ from profileflow.operators import identity as I
 from profileflow.operators import names as N
 from profileflow.operators.decode import decode_distinct
 from profileflow.operators.ordering import first_per_key
-from profileflow.session import run_folder, use_utc
+from profileflow.session import run_folder, stage, use_utc
 from profileflow.sources.tables import read_table
 from profileflow.sources.users import typed_users
 
@@ -34,8 +34,9 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """One merged best profile per identity cluster (latest non-null value per field)."""
-    profiles = _profiles(spark, data_dir)
     work = run_folder(spark, "identity_golden_record")
+    profiles = stage(_profiles(spark, data_dir).select(*MERGED_FIELDS, *ARRIVAL),
+                     work + "/profiles")
     members = I.clusters(profiles.select("id", "email", "phone", "username"), work)
     members.write.parquet(work + "/members")
     members = spark.read.parquet(work + "/members")

@@ -14,7 +14,7 @@ from profileflow.operators.ordering import first_per_key, max_before_in_group, p
 from profileflow.operators.quality import field_conformance, width_violations
 from profileflow.operators.sketches import heavy_hitters
 from profileflow.schemas import FLAT_FIELDS, MESSAGE_KEY, WIDTH_CHECKED_COLUMNS
-from profileflow.session import use_utc
+from profileflow.session import run_folder, stage, use_utc
 from profileflow.sources.tables import read_table
 
 ARRIVAL = ["timestamp", "partition", "offset"]
@@ -84,7 +84,8 @@ def column_width_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the stored key refuses: null id, id already stored, or a repeat of an earlier arrival."""
-    dec = _decoded(spark, data_dir, ["id"]).select(*ARRIVAL, "id")
+    dec = stage(_decoded(spark, data_dir, ["id"]).select(*ARRIVAL, "id"),
+                run_folder(spark, "primary_key_violations") + "/decoded")
     stored = read_table(spark, data_dir, "users").select("id").withColumn("_stored", F.lit(True))
     firsts = _first_arrivals(dec, []).select(
         "id", F.struct(*[F.col(c) for c in ARRIVAL]).alias("_first"))
@@ -140,7 +141,8 @@ def post_code_integer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For repeated ids, each message whose fields differ from the id's previous message."""
-    dec = _decoded(spark, data_dir).filter(F.col("id").isNotNull())
+    dec = stage(_decoded(spark, data_dir).filter(F.col("id").isNotNull()),
+                run_folder(spark, "profile_change_history") + "/decoded")
     values = list(FLAT_FIELDS)
     hour = F.floor(F.unix_seconds("timestamp") / HOUR_S)
     withprev = previous_in_group(dec, ["id"], ARRIVAL, values, bucket=hour)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from profileflow.operators import reports as R
 from profileflow.operators.quality import column_profile
-from profileflow.session import use_utc
+from profileflow.session import run_folder, use_utc
 from profileflow.sources.tables import read_table
 from profileflow.sources.users import typed_users
 
@@ -59,8 +59,13 @@ def cumulative_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total, gender split, top ten post codes and registrations per year, one long result."""
-    return R.dashboard_report(_users(spark, data_dir))
+    """Total, gender split, top ten post codes and registrations per year, one long result.
+
+    The table is read once; the per-figure counts are written to the run
+    folder and the four figures are cut from that small table.
+    """
+    return R.dashboard_report(_users(spark, data_dir),
+                              staging=run_folder(spark, "users_dashboard_report") + "/counts")
 
 
 def users_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -67,3 +67,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``folder`` and read it back.
+
+    Used where a result feeds several branches of a plan: the input is
+    scanned and parsed once, and the lineage is cut at a table on the shared
+    file system, which a lost executor can re-read.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)

@@ -73,8 +73,14 @@ class UsersTable:
         return int(self.spec()["n_buckets"]) if self.exists() else self._n_buckets
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64("id"), F.lit(self.n_buckets)).cast("int")
-        return stored_text(rows).withColumn(BUCKET, bucket)
+        """Rows with their bucket, one write task per bucket (one new file per bucket).
+
+        Ids are unique, so buckets are even; without this every task would
+        write a file into every bucket.
+        """
+        n = self.n_buckets
+        bucket = F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+        return stored_text(rows).withColumn(BUCKET, bucket).repartition(n, BUCKET)
 
     # -- create ---------------------------------------------------------
     def ensure(self, seed: DataFrame | None = None) -> bool:
@@ -124,8 +130,8 @@ class UsersTable:
         old = self.spark.read.schema(schema).parquet(self.path)
         kept = old.join(touched, BUCKET, "left_semi").join(new.select("id"), "id", "left_anti")
         staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
-        kept.select(*STORED_COLUMNS, BUCKET).unionByName(new).write.partitionBy(BUCKET).parquet(
-            staging)
+        merged = kept.select(*STORED_COLUMNS, BUCKET).unionByName(new)
+        merged.repartition(self.n_buckets, BUCKET).write.partitionBy(BUCKET).parquet(staging)
         staged = self.spark.read.schema(schema).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))

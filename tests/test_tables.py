@@ -123,3 +123,22 @@ def test_run_slots_and_streaks(spark, data_root):
         streaks.append(tuple(cur))
     got = sorted(tuple(r) for r in run_jobs.run_failure_streaks(spark, data_dir).collect())
     assert got == sorted(streaks)
+
+
+def test_dump_folder_reads_arrays_and_lines(spark, tmp_path):
+    from profileflow.sinks.dump import write_dump
+    from profileflow.sources.dumps import read_dump_folder
+    # Made-up dump files: one indented array, one cut off mid-write, and JSON Lines.
+    folder = tmp_path / "dumps"
+    folder.mkdir()
+    (folder / "a.json").write_text(json.dumps([{"id": "x1"}, {"id": "x2"}], indent=4))
+    (folder / "b.json").write_text('[\n    {"id": "y1"},\n    {"id": "y')
+    rows = spark.createDataFrame([("z1", "Zoë"), ("z2", None)], "id string, first_name string")
+    write_dump(rows, str(tmp_path / "lines"))
+    got = read_dump_folder(spark, str(folder)).select(
+        F.expr("variant_get(element, '$.id', 'string')").alias("id")).collect()
+    assert sorted(r.id for r in got) == ["x1", "x2"]
+    lines = read_dump_folder(spark, str(tmp_path / "lines")).select(
+        F.expr("variant_get(element, '$.id', 'string')").alias("id"),
+        F.expr("variant_get(element, '$.first_name', 'string')").alias("name")).collect()
+    assert sorted((r.id, r.name) for r in lines) == [("z1", "Zoë"), ("z2", None)]

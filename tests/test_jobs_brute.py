@@ -358,3 +358,32 @@ def test_commit_gaps_and_run_summary(spark, case):
                     want.add((p, b, "inverted"))
             prev_end = max(e for _, e in ranges)
     assert out == want
+
+
+def test_ingest_funnel_and_changed_fields(spark, case):
+    from profileflow.plans import ops_reports as OR
+    days = defaultdict(Counter)
+    for r in case.responses:
+        d = r["fetched_at"].date()
+        days[d]["n_responses"] += 1
+        days[d]["n_accepted"] += r["reason"] is None
+    for m in case.messages:
+        days[m["timestamp"].date()]["n_messages"] += 1
+    for m in case.first_arrivals().values():
+        days[m["timestamp"].date()]["n_new_ids"] += 1
+    want = [(d, c["n_responses"], c["n_accepted"], c["n_messages"], c["n_new_ids"])
+            for d, c in days.items()]
+    same(OR.ingest_funnel_per_day(spark, case.dir), want)
+    by_id = defaultdict(list)
+    for m in case.messages:
+        if m["f_id"] is not None:
+            by_id[m["f_id"]].append(m)
+    n, ids = Counter(), defaultdict(set)
+    for i, ms in by_id.items():
+        ms.sort(key=case.arrival)
+        for prev, m in zip(ms, ms[1:]):
+            for f in FLAT:
+                if prev["f_" + f] != m["f_" + f]:
+                    n[f] += 1
+                    ids[f].add(i)
+    same(OR.changed_fields_summary(spark, case.dir), [(f, k, len(ids[f])) for f, k in n.items()])

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,24 +42,31 @@ def _summarize(capacity: int):
     return run
 
 
-def frequent_items(df: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
+def frequent_items(df: DataFrame, column: str, work: str, capacity: int = 2000) -> DataFrame:
     """Per item: ``n_estimate`` (a lower bound within N/(capacity+1)) and ``n_total`` (N).
 
-    NULL items are not counted.
+    NULL items are not counted. The merged summary (at most ``capacity``
+    items per input partition) is written under ``work``; N, one number, is
+    read back from it.
     """
     summaries = df.select(F.col(column).cast("string").alias("item")).mapInPandas(
         _summarize(capacity), "item string, n_estimate long, n_rows long")
     merged = summaries.groupBy("item").agg(F.sum("n_estimate").alias("n_estimate"),
                                            F.sum("n_rows").alias("n_rows"))
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return merged.withColumn("n_total", total).filter(F.col("item").isNotNull()).drop("n_rows")
+    merged.write.mode("overwrite").parquet(work + "/summary")
+    merged = df.sparkSession.read.parquet(work + "/summary")
+    # Every partition reports its row count on the NULL item; their sum is N.
+    total = merged.filter(F.col("item").isNull()).agg(F.sum("n_rows")).first()[0] or 0
+    items = merged.filter(F.col("item").isNotNull()).drop("n_rows")
+    return items.withColumn("n_total", F.lit(total).cast("bigint"))
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float, capacity: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float, work: str,
+                  capacity: int = 2000) -> DataFrame:
     """Items whose estimated count reaches ``share`` of the counted rows.
 
     Every item above ``share + 1/(capacity+1)`` of the rows is reported and
     no item below ``share`` is.
     """
-    items = frequent_items(df, column, capacity)
+    items = frequent_items(df, column, work, capacity)
     return items.filter(F.col("n_estimate") >= F.col("n_total") * share)

@@ -70,7 +70,8 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str,
 def approx_top_post_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post codes above 1% of messages with a post code, from one bounded-memory pass."""
     codes = _decoded(spark, data_dir, ["post_code"]).select("post_code")
-    hh = heavy_hitters(codes, "post_code", share=0.0095, capacity=2000)
+    hh = heavy_hitters(codes, "post_code", share=0.0095,
+                       work=run_folder(spark, "approx_top_post_codes"), capacity=2000)
     return hh.select(F.col("item").alias("post_code"), F.col("n_estimate").cast("bigint"))
 
 

@@ -78,10 +78,13 @@ class KeyedAppender:
         candidates.select(*STORED_COLUMNS, *extra).write.mode("overwrite").parquet(staged)
         cands = spark.read.parquet(staged)
 
+        # Only the batch's ids matter: narrow the table and the state to them first.
+        batch_ids = cands.select("id").filter(F.col("id").isNotNull()).distinct()
         arrivals = self.arrivals()
-        stored = self.table.ids()
+        stored = self.table.ids().join(batch_ids, "id", "left_semi")
         foreign = stored
         if arrivals is not None:
+            arrivals = arrivals.join(batch_ids, "id", "left_semi")
             # Ids this sink wrote are not "stored by someone else".
             foreign = stored.join(arrivals.select("id").distinct(), "id", "left_anti")
         kept, refused = enforce_key(cands, foreign, order, self.provenance)

@@ -37,7 +37,8 @@ class TopCodesState:
             "id", "post_code", F.struct(*[F.col(c) for c in ARRIVAL]).alias("_key"))
         ids_path = self.work + "/ids"
         if _folder_exists(spark, ids_path):
-            prev = spark.read.parquet(ids_path).filter(F.col("batch_id") < batch_id)
+            prev = spark.read.parquet(ids_path).filter(F.col("batch_id") < batch_id).join(
+                firsts.select("id"), "id", "left_semi")
             prev = first_per_key(prev, ["id"], ["_key"], ["post_code"]).select(
                 "id", F.col("_key").alias("_prev_key"), F.col("post_code").alias("_prev_code"))
             df = firsts.join(prev, "id", "left")

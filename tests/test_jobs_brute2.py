@@ -228,7 +228,7 @@ def test_run_ingest_summary(spark, case):
     assert got == want
 
 
-def test_exports_round_trip(spark, case):
+def test_exports_round_trip(spark, case, tmp_path):
     src = {u["id"]: u for u in case.users}
     for r in TJ.users_export_json(spark, case.dir).collect():
         u = src[r.id]
@@ -240,8 +240,8 @@ def test_exports_round_trip(spark, case):
     years = Counter(parse_ts(u["registered_date"]).year if parse_ts(u["registered_date"]) else None
                     for u in case.users)
     assert Counter(r.reg_year for r in by_year.collect()) == years
-    folder = glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"),
-                                    "users_parquet_by_year", "*", "by_year"))[-1]
+    folder = str(tmp_path / "by_year")
+    TJ.write_by_year(spark.read.parquet(f"{case.dir}/users.parquet"), folder)
     y = next(k for k in years if k is not None)
     assert TJ.read_year(spark, folder, y).count() == years[y]
     assert TJ.read_year(spark, folder, None).count() == years[None]

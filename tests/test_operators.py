@@ -67,12 +67,13 @@ def test_first_per_key_and_top_k(spark):
             assert got[(v, i + 1)] == g
 
 
-def test_frequent_items_error_bound(spark):
+def test_frequent_items_error_bound(spark, tmp_path):
     rnd = random.Random(3)
     items = [str(int(rnd.paretovariate(1.2))) for _ in range(5000)] + [None] * 50
     df = spark.createDataFrame([(x,) for x in items], "x string").repartition(4)
     capacity = 20
-    est = {r.item: (r.n_estimate, r.n_total) for r in frequent_items(df, "x", capacity).collect()}
+    est = {r.item: (r.n_estimate, r.n_total) for r in frequent_items(df, "x", str(tmp_path / "fi"),
+                                                                   capacity).collect()}
     true = {}
     for x in items:
         if x is not None:

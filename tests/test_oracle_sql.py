@@ -27,8 +27,6 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(oracle.ORACLE_SQL))
 def test_job_matches_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
-    if not os.path.isdir(data_dir):
-        data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
     got = rows_of_spark(JOBS[name](spark, data_dir))
     want = rows_of_duck(duck(data_dir), oracle.ORACLE_SQL[name])
     assert_same_rows(got, want)

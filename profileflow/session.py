@@ -25,6 +25,7 @@ def builder(app_name: str = "profileflow", master: str | None = None) -> SparkSe
         b = b.master(master)
     return (
         b.config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,10 +34,19 @@ def builder(app_name: str = "profileflow", master: str | None = None) -> SparkSe
     )
 
 
+# Settings every job runs under: reports are defined in UTC, and a JSON object
+# that repeats a key keeps its last value, as common JSON readers do.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC: every report is defined in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Apply :data:`JOB_SETTINGS` (UTC time zone, last value of a repeated JSON key)."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -45,6 +45,7 @@ BODIES = [
     json.dumps({"results": [_profile(), _profile(gender="male")]}),
     json.dumps({"results": [None]}),
     json.dumps({"results": [_profile(name={"first": "A"})]}),
+    '{"results": [], "results": [' + json.dumps(_profile(gender="dup")) + ']}',
 ]
 
 

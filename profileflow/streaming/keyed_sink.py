@@ -34,9 +34,11 @@ class KeyedAppender:
     """Appends candidates to ``table`` under the key and width rules.
 
     ``order_cols`` rank candidates of one id (smallest wins);
-    ``provenance`` columns identify a candidate in the quarantine. State
-    and reports live under ``work``: ``arrivals``, ``appended``,
-    ``quarantine`` and ``staging``, each split by batch id.
+    ``provenance`` columns identify a candidate in the quarantine. Each
+    batch's decisions are one table under ``work``/decisions, split by
+    batch id: one row per refused candidate (with its reason) and per
+    winning id (``append`` or ``replace``). The arrivals state, the
+    quarantine and the appended rows are all read from it.
     """
 
     def __init__(self, spark: SparkSession, table: UsersTable, work: str,
@@ -53,20 +55,32 @@ class KeyedAppender:
     def _batch_path(self, kind: str, batch_id: int) -> str:
         return f"{self._path(kind)}/batch_id={batch_id}"
 
-    def _read_batches(self, kind: str) -> DataFrame | None:
-        if not _folder_exists(self.spark, self._path(kind)):
+    def decisions(self) -> DataFrame | None:
+        if not _folder_exists(self.spark, self._path("decisions")):
             return None
-        return self.spark.read.parquet(self._path(kind))
+        return self.spark.read.parquet(self._path("decisions"))
 
     def arrivals(self) -> DataFrame | None:
         """Per id written by this sink: its order key and the batch that wrote it."""
-        return self._read_batches("arrivals")
-
-    def appended(self) -> DataFrame | None:
-        return self._read_batches("appended")
+        d = self.decisions()
+        if d is None:
+            return None
+        return d.filter(F.col("_action").isin("append", "replace")).select("id", "_key",
+                                                                           "batch_id")
 
     def quarantine(self) -> DataFrame | None:
-        return self._read_batches("quarantine")
+        """Refused candidates: provenance, id, reason and batch_id."""
+        d = self.decisions()
+        if d is None:
+            return None
+        return d.filter(F.col("reason").isNotNull()).select(*self.provenance, "id", "reason",
+                                                            "batch_id")
+
+    def appended(self) -> DataFrame | None:
+        d = self.decisions()
+        if d is None:
+            return None
+        return d.filter(F.col("_action") == "append").select(*STORED_COLUMNS, "batch_id")
 
     def process(self, candidates: DataFrame, batch_id: int) -> None:
         """Apply one batch of candidates (11 stored columns + order + provenance)."""
@@ -83,60 +97,57 @@ class KeyedAppender:
         arrivals = self.arrivals()
         stored = self.table.ids().join(batch_ids, "id", "left_semi")
         foreign = stored
+        done = prev = None
         if arrivals is not None:
-            arrivals = arrivals.join(batch_ids, "id", "left_semi")
+            # Earlier batches only (partition pruning keeps this batch's folder unread).
+            prev = arrivals.filter(F.col("batch_id") < batch_id).join(batch_ids, "id", "left_semi")
+            mine = prev.select("id")
+            own = arrivals.filter(F.col("batch_id") == batch_id).select("id")
+            if own.take(1):
+                # A replay of this batch: remember, before its decisions are rewritten,
+                # which ids its first attempt already appended.
+                done_path = self._batch_path("replayed", batch_id)
+                own.join(stored, "id", "left_semi").write.mode("overwrite").parquet(done_path)
+                done = spark.read.parquet(done_path)
+                mine = mine.unionByName(done)
+                done = done.withColumn("_done", F.lit(True))
             # Ids this sink wrote are not "stored by someone else".
-            foreign = stored.join(arrivals.select("id").distinct(), "id", "left_anti")
+            foreign = stored.join(mine.distinct(), "id", "left_anti")
         kept, refused = enforce_key(cands, foreign, order, self.provenance)
         kept = kept.withColumn("_key", F.struct(*[F.col(c) for c in order]))
-
-        if arrivals is not None:
-            prev = arrivals.filter(F.col("batch_id") < batch_id).groupBy("id").agg(
-                F.min("_key").alias("_prev_key"))
-            # A replay of this batch: ids its first attempt already appended.
-            done = arrivals.filter(F.col("batch_id") == batch_id).select("id").join(
-                stored, "id", "left_semi").withColumn("_done", F.lit(True))
-            kept = kept.join(prev, "id", "left").join(done, "id", "left")
+        if prev is not None:
+            prev = prev.groupBy("id").agg(F.min("_key").alias("_prev_key"))
+            kept = kept.join(prev, "id", "left")
         else:
-            kept = kept.withColumn("_prev_key", F.lit(None)).withColumn("_done", F.lit(None))
+            kept = kept.withColumn("_prev_key", F.lit(None))
         has_prev = F.col("_prev_key").isNotNull()
         action = (F.when(has_prev & (F.col("_key") >= F.col("_prev_key")), "repeated")
                   .when(has_prev, "replace").otherwise("append"))
-        decided = kept.withColumn("_action", action).drop("_prev_key")
-        # Decide once, from the state as it was; the writes below replace that state.
-        stage = self._batch_path("decided", batch_id)
-        decided.write.mode("overwrite").parquet(stage + "/kept")
-        refused.write.mode("overwrite").parquet(stage + "/refused")
-        decided = spark.read.parquet(stage + "/kept")
-        refused = spark.read.parquet(stage + "/refused")
-
-        winners = decided.filter(F.col("_action") != "repeated")
-        winners.select("id", "_key").write.mode("overwrite").parquet(
-            self._batch_path("arrivals", batch_id))
-        lost = decided.filter(F.col("_action") == "repeated").select(
-            *self.provenance, "id", F.lit("repeated").alias("reason"))
-        refused.unionByName(lost).write.mode("overwrite").parquet(
-            self._batch_path("quarantine", batch_id))
-        fresh = decided.filter(F.col("_action") == "append")
-        fresh.select(*STORED_COLUMNS).write.mode("overwrite").parquet(
-            self._batch_path("appended", batch_id))
-        self.table.append(fresh.filter(F.col("_done").isNull()).select(*STORED_COLUMNS))
+        kept = kept.withColumn("_action", action).drop("_prev_key").withColumn(
+            "reason", F.when(F.col("_action") == "repeated", F.lit("repeated")))
+        refused = refused.withColumn("_action", F.lit("refused"))
+        decided = kept.unionByName(refused, allowMissingColumns=True)
+        out = self._batch_path("decisions", batch_id)
+        decided.write.mode("overwrite").parquet(out)
+        decided = spark.read.parquet(out)
+
+        fresh = decided.filter(F.col("_action") == "append").select(*STORED_COLUMNS)
+        if done is not None:
+            fresh = fresh.join(done, "id", "left_anti")
+        self.table.append(fresh)
         replace = decided.filter(F.col("_action") == "replace").select(*STORED_COLUMNS)
         if replace.take(1):
-            rep_path = self._batch_path("replaced", batch_id)
-            replace.write.mode("overwrite").parquet(rep_path)
-            rep = spark.read.parquet(rep_path)
             # Keep the rows being replaced (first attempt only) for running reports.
-            old_rows = self.table.read().join(rep.select("id"), "id", "left_semi")
+            old_rows = self.table.read().join(replace.select("id"), "id", "left_semi")
             old_rows.write.mode("ignore").parquet(self._batch_path("replaced_old", batch_id))
-            self.table.upsert(rep, self._path("staging"))
+            self.table.upsert(replace, self._path("staging"))
 
     def batch_changes(self, batch_id: int) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
         """Rows batch ``batch_id`` appended, rows it wrote over, and the rows they replaced."""
-        read = self.spark.read.parquet
-        added = read(self._batch_path("appended", batch_id))
+        decided = self.spark.read.parquet(self._batch_path("decisions", batch_id))
+        added = decided.filter(F.col("_action") == "append").select(*STORED_COLUMNS)
         new = old = None
         if _folder_exists(self.spark, self._batch_path("replaced_old", batch_id)):
-            new = read(self._batch_path("replaced", batch_id))
-            old = read(self._batch_path("replaced_old", batch_id))
+            new = decided.filter(F.col("_action") == "replace").select(*STORED_COLUMNS)
+            old = self.spark.read.parquet(self._batch_path("replaced_old", batch_id))
         return added, new, old

@@ -82,9 +82,14 @@ def test_replayed_batch_adds_nothing(spark, small, tmp_path):
     batch = spark.read.parquet(f"{small}/topic_messages.parquet")
     sink(batch, 0)
     n = table.read().count()
+    first = sorted(map(tuple, sink.appender.decisions().select("id", "_action", "reason")
+                       .collect()), key=str)
     sink(batch, 0)
     assert table.read().count() == n
     assert table.read().groupBy("id").count().filter("count > 1").count() == 0
+    again = sorted(map(tuple, sink.appender.decisions().select("id", "_action", "reason")
+                       .collect()), key=str)
+    assert again == first
 
 
 def test_late_earlier_arrival_replaces_row(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL can state.
+"""What the plain reports return, stated as SQL (DuckDB dialect).
 
 Each statement reads the landed tables as views named after them and
 returns the job's columns. Tests compare the Spark jobs with these.

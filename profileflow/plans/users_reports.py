@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from profileflow.operators import reports as R
 from profileflow.operators.quality import column_profile

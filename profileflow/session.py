@@ -88,3 +88,10 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

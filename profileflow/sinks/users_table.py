@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from profileflow.functions.profile import parse_iso_utc
 from profileflow.schemas import COLUMN_WIDTHS, STORED_COLUMNS, STORED_SCHEMA
+from profileflow.session import path_exists
 
 BUCKET = "id_bucket"
 SPEC_DIR = "_spec"
@@ -31,11 +32,6 @@ DEFAULT_BUCKETS = 16
 STORED_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
 
 def stored_text(rows: DataFrame) -> DataFrame:
     """The 11 stored columns as text; a timestamp registered_date becomes ISO text."""
@@ -62,7 +58,7 @@ class UsersTable:
         return f"{self.path}/{SPEC_DIR}"
 
     def exists(self) -> bool:
-        return _fs_exists(self.spark, self.spec_path)
+        return path_exists(self.spark, self.spec_path)
 
     def spec(self) -> dict:
         row = self.spark.read.text(self.spec_path).first()

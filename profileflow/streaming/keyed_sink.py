@@ -21,15 +21,10 @@ from pyspark.sql import functions as F
 
 from profileflow.operators.keys import enforce_key
 from profileflow.schemas import STORED_COLUMNS
+from profileflow.session import path_exists
 from profileflow.sinks.users_table import UsersTable
 
 
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class KeyedAppender:
     """Appends candidates to ``table`` under the key and width rules.
 
@@ -56,7 +51,7 @@ class KeyedAppender:
         return f"{self._path(kind)}/batch_id={batch_id}"
 
     def decisions(self) -> DataFrame | None:
-        if not _folder_exists(self.spark, self._path("decisions")):
+        if not path_exists(self.spark, self._path("decisions")):
             return None
         return self.spark.read.parquet(self._path("decisions"))
 
@@ -147,7 +142,7 @@ class KeyedAppender:
         decided = self.spark.read.parquet(self._batch_path("decisions", batch_id))
         added = decided.filter(F.col("_action") == "append").select(*STORED_COLUMNS)
         new = old = None
-        if _folder_exists(self.spark, self._batch_path("replaced_old", batch_id)):
+        if path_exists(self.spark, self._batch_path("replaced_old", batch_id)):
             new = decided.filter(F.col("_action") == "replace").select(*STORED_COLUMNS)
             old = self.spark.read.parquet(self._batch_path("replaced_old", batch_id))
         return added, new, old

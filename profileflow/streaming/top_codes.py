@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from profileflow.operators.decode import decode_distinct
 from profileflow.operators.ordering import first_per_key
 from profileflow.operators.reports import ranked_top
+from profileflow.session import path_exists
 from profileflow.sources.topic import read_topic_stream
-from profileflow.streaming.keyed_sink import _folder_exists
 
 ARRIVAL = ["timestamp", "partition", "offset"]
 
@@ -36,7 +36,7 @@ class TopCodesState:
         firsts = first_per_key(dec, ["id"], ARRIVAL, ["post_code"]).select(
             "id", "post_code", F.struct(*[F.col(c) for c in ARRIVAL]).alias("_key"))
         ids_path = self.work + "/ids"
-        if _folder_exists(spark, ids_path):
+        if path_exists(spark, ids_path):
             prev = spark.read.parquet(ids_path).filter(F.col("batch_id") < batch_id).join(
                 firsts.select("id"), "id", "left_semi")
             prev = first_per_key(prev, ["id"], ["_key"], ["post_code"]).select(

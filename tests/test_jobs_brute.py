@@ -387,3 +387,23 @@ def test_ingest_funnel_and_changed_fields(spark, case):
                     n[f] += 1
                     ids[f].add(i)
     same(OR.changed_fields_summary(spark, case.dir), [(f, k, len(ids[f])) for f, k in n.items()])
+
+
+def test_field_presence_and_registrations(spark, case):
+    from tests.brute import LEAVES, MISSING, load_object
+    counts = {leaf: Counter() for leaf in LEAVES}
+    years = Counter()
+    for r in case.responses:
+        doc = load_object(r["body"])
+        res = doc.get("results") if isinstance(doc, dict) else None
+        if isinstance(res, list) and res:
+            for leaf in LEAVES:
+                v = get(res[0], leaf)
+                counts[leaf]["absent" if v is MISSING else "null" if v is None else "present"] += 1
+        if r["reason"] is None:
+            ts = parse_ts(r["flat"]["registered_date"])
+            if ts is not None:
+                years[ts.year] += 1
+    want = [(leaf, c["present"], c["null"], c["absent"]) for leaf, c in counts.items()]
+    same(AR.api_field_presence(spark, case.dir), want)
+    same(AR.registrations_from_api_bodies(spark, case.dir), years.items())

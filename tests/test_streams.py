@@ -145,3 +145,14 @@ def test_top_codes_stream_equals_batch(spark, small, topic_files, tmp_path):
             counts[code] = counts.get(code, 0) + 1
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
     assert got == [(i + 1, c, n) for i, (c, n) in enumerate(top)]
+
+
+def test_topic_to_users_job_on_odd_tables(spark, data_root):
+    from profileflow.plans.stream_jobs import topic_to_users_stream
+    data_dir = f"{data_root}/odd"
+    got = {r.id: r for r in topic_to_users_stream(spark, data_dir).collect()}
+    ids, new = expected_users(data_dir)
+    assert set(got) == ids
+    for i, d in new.items():
+        assert (got[i].registered_date, got[i].address, got[i].phone) == (
+            d["registered_date"], d["address"], d["phone"])

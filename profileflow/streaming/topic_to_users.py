@@ -45,17 +45,17 @@ class TopicUsersSink:
             self.on_append(self.appender, batch_id)
 
 
-def stream_topic_to_users(spark: SparkSession, topic_path: str, table: UsersTable, work: str,
-                          max_files_per_trigger: int | None = None, on_append=None,
-                          available_now: bool = True):
-    """Run the consumer over the topic landed at ``topic_path``; returns the sink.
-
-    With ``available_now`` the query drains what is there and stops;
-    otherwise it keeps running and is returned started.
+def run_consumer(stream: DataFrame, table: UsersTable, work: str, on_append=None,
+                 available_now: bool = True) -> TopicUsersSink:
+    """Consume a streaming frame with the topic's columns into ``table``.
+
+    ``stream`` may come from :func:`read_topic_stream` (a landed folder) or
+    :func:`profileflow.sources.topic.read_kafka_stream`. With
+    ``available_now`` the query drains what is there and stops; otherwise it
+    keeps running (``sink.query`` is the started query).
     """
     table.ensure()
-    sink = TopicUsersSink(spark, table, work + "/sink", on_append)
-    stream = read_topic_stream(spark, topic_path, max_files_per_trigger)
+    sink = TopicUsersSink(stream.sparkSession, table, work + "/sink", on_append)
     writer = (stream.writeStream.foreachBatch(sink)
               .option("checkpointLocation", work + "/checkpoint"))
     if available_now:
@@ -67,6 +67,14 @@ def stream_topic_to_users(spark: SparkSession, topic_path: str, table: UsersTabl
     return sink
 
 
+def stream_topic_to_users(spark: SparkSession, topic_path: str, table: UsersTable, work: str,
+                          max_files_per_trigger: int | None = None, on_append=None,
+                          available_now: bool = True) -> TopicUsersSink:
+    """Run the consumer over the topic landed at ``topic_path``; returns the sink."""
+    stream = read_topic_stream(spark, topic_path, max_files_per_trigger)
+    return run_consumer(stream, table, work, on_append, available_now)
+
+
 def resume_points(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per topic partition, the first offset not yet committed (0 without commits)."""
     parts = messages.select("partition").distinct()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import math
 from collections import Counter, defaultdict
 
@@ -62,7 +63,11 @@ class Case:
         return first
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+# Table folders the comparisons run on (a comma-separated override for larger runs).
+FOLDERS = os.environ.get("PROFILEFLOW_TEST_FOLDERS", "sf0.001,odd").split(",")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
 def case(request, data_root):
     return Case(f"{data_root}/{request.param}")
 

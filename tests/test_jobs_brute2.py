@@ -24,7 +24,11 @@ from tests.test_jobs_brute import Case, utc
 TEXT_STORED = [c for c in STORED_COLUMNS if c != "registered_date"]
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+# Table folders the comparisons run on (a comma-separated override for larger runs).
+FOLDERS = os.environ.get("PROFILEFLOW_TEST_FOLDERS", "sf0.001,odd").split(",")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
 def case(request, data_root):
     return Case(f"{data_root}/{request.param}")
 

@@ -75,8 +75,7 @@ class UsersTable:
         write a file into every bucket.
         """
         n = self.n_buckets
-        bucket = F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-        return stored_text(rows).withColumn(BUCKET, bucket).repartition(n, BUCKET)
+        return stored_text(rows).withColumn(BUCKET, self._bucket_of()).repartition(n, BUCKET)
 
     # -- create ---------------------------------------------------------
     def ensure(self, seed: DataFrame | None = None) -> bool:
@@ -108,6 +107,22 @@ class UsersTable:
     def ids(self) -> DataFrame:
         return self.read().select("id")
 
+    def _bucket_of(self, col: str = "id"):
+        return F.pmod(F.xxhash64(col), F.lit(self.n_buckets)).cast("int")
+
+    def buckets_of(self, ids: DataFrame) -> list[int]:
+        """The bucket numbers ``ids`` hash to (at most ``n_buckets`` values)."""
+        return sorted(r[0] for r in ids.select(self._bucket_of().alias("b")).distinct().collect())
+
+    def _read_buckets(self, buckets: list[int]) -> DataFrame:
+        schema = T.StructType(STORED_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
+        df = self.spark.read.schema(schema).parquet(self.path)
+        return df.filter(F.col(BUCKET).isin(buckets))
+
+    def ids_near(self, ids: DataFrame) -> DataFrame:
+        """Stored ids in the buckets of ``ids``: only those folders are read."""
+        return self._read_buckets(self.buckets_of(ids)).select("id")
+
     # -- write ----------------------------------------------------------
     def append(self, rows: DataFrame) -> None:
         """Append checked rows in one write; a failed write leaves the table as it was."""
@@ -121,10 +136,10 @@ class UsersTable:
         ``staging_root`` (a table cannot be overwritten while it is read).
         """
         new = self._with_bucket(rows)
-        touched = new.select(BUCKET).distinct()
         schema = T.StructType(STORED_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
-        old = self.spark.read.schema(schema).parquet(self.path)
-        kept = old.join(touched, BUCKET, "left_semi").join(new.select("id"), "id", "left_anti")
+        # Only the touched buckets are read (partition pruning) and rewritten.
+        old = self._read_buckets(self.buckets_of(rows))
+        kept = old.join(new.select("id"), "id", "left_anti")
         staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
         merged = kept.select(*STORED_COLUMNS, BUCKET).unionByName(new)
         merged.repartition(self.n_buckets, BUCKET).write.partitionBy(BUCKET).parquet(staging)

@@ -90,7 +90,7 @@ class KeyedAppender:
         # Only the batch's ids matter: narrow the table and the state to them first.
         batch_ids = cands.select("id").filter(F.col("id").isNotNull()).distinct()
         arrivals = self.arrivals()
-        stored = self.table.ids().join(batch_ids, "id", "left_semi")
+        stored = self.table.ids_near(batch_ids).join(batch_ids, "id", "left_semi")
         foreign = stored
         done = prev = None
         if arrivals is not None:

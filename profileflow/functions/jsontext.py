@@ -59,10 +59,6 @@ def leaf(v: Column, dotted: str) -> Column:
     return F.try_variant_get(v, "$." + dotted if dotted else "$", "variant")
 
 
-def is_absent(x: Column) -> Column:
-    return x.isNull()
-
-
 def is_json_null(x: Column) -> Column:
     return F.coalesce(F.is_variant_null(x), F.lit(False))
 

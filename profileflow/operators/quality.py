@@ -51,15 +51,6 @@ def width_violations(df: DataFrame, keep: list[str], columns=WIDTH_CHECKED_COLUM
             .select(*keep, "_v.column_name", "_v.n_chars"))
 
 
-def width_failure(columns=WIDTH_CHECKED_COLUMNS) -> Column:
-    """Name of the first over-wide column of a row, NULL if every width holds."""
-    out = None
-    for c in columns:
-        cond = n_chars(F.col(c)) > COLUMN_WIDTHS[c]
-        out = F.when(cond, F.lit(c)) if out is None else out.when(cond, F.lit(c))
-    return out
-
-
 def field_conformance(messages: DataFrame, value: str = "value") -> DataFrame:
     """Per flat field: n_ok, n_missing, n_null and n_wrong_type over JSON-object messages.
 

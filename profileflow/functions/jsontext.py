@@ -32,6 +32,11 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _single_document(t: Column) -> Column:
+    """True if ``t`` is exactly one JSON value (no text after it)."""
+    return F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+
+
 def parse_object(text: Column) -> Column:
     """A JSON object document as VARIANT, NULL for anything else.
 
@@ -40,13 +45,15 @@ def parse_object(text: Column) -> Column:
     give NULL.
     """
     t = trim_space(text)
-    return F.when(t.startswith("{") & t.endswith("}"), F.try_parse_json(t))
+    shaped = t.startswith("{") & t.endswith("}")
+    return F.when(shaped & _single_document(t), F.try_parse_json(t))
 
 
 def parse_array(text: Column) -> Column:
     """A JSON array document as ``ARRAY<VARIANT>``, NULL for anything else."""
     t = trim_space(text)
-    v = F.when(t.startswith("[") & t.endswith("]"), F.try_parse_json(t))
+    shaped = t.startswith("[") & t.endswith("]")
+    v = F.when(shaped & _single_document(t), F.try_parse_json(t))
     return F.try_variant_get(v, "$", "array<variant>")
 
 

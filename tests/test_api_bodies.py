@@ -46,6 +46,8 @@ BODIES = [
     json.dumps({"results": [None]}),
     json.dumps({"results": [_profile(name={"first": "A"})]}),
     '{"results": [], "results": [' + json.dumps(_profile(gender="dup")) + ']}',
+    json.dumps({"results": [_profile()]}) + "}",
+    json.dumps({"results": [_profile()]}) + ' {"results": []}',
 ]
 
 

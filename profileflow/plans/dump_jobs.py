@@ -58,22 +58,34 @@ def dump_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_dump_records(dumps)
 
 
+class KeyConflict(ValueError):
+    """Raised by an ``on_conflict="error"`` load when an id repeats or is already stored."""
+
+
 def load_dumps_into_users(spark: SparkSession, dumps: DataFrame, table: UsersTable,
-                          work: str) -> DataFrame:
+                          work: str, on_conflict: str = "skip") -> DataFrame:
     """Append dump profiles to ``table``, keeping the first per id by (file_id, position).
 
     Refused candidates go to ``work``/quarantine with file_id, position and
-    reason; unparseable files to ``work``/unparseable. Returns the quarantine.
+    reason; unparseable files to ``work``/unparseable. With
+    ``on_conflict="error"`` a repeated or already stored id fails the load
+    before anything is written to the table. Returns the quarantine.
     """
+    if on_conflict not in ("skip", "error"):
+        raise ValueError("on_conflict must be 'skip' or 'error'")
     unparseable_dumps(dumps).write.mode("overwrite").parquet(work + "/unparseable")
     cands = scan_dump_records(dumps).select(*POSITION, *STORED_COLUMNS)
     cands.write.mode("overwrite").parquet(work + "/candidates")
     cands = spark.read.parquet(work + "/candidates")
     kept, refused = enforce_key(cands, table.ids(), POSITION, POSITION)
     refused.write.mode("overwrite").parquet(work + "/quarantine")
+    quarantine = spark.read.parquet(work + "/quarantine")
+    if on_conflict == "error" and quarantine.filter(
+            F.col("reason").isin("repeated", "already_stored")).take(1):
+        raise KeyConflict(f"key conflicts in the dumps; see {work}/quarantine")
     kept.write.mode("overwrite").parquet(work + "/kept")
     table.append(spark.read.parquet(work + "/kept"))
-    return spark.read.parquet(work + "/quarantine")
+    return quarantine
 
 
 def dump_to_users_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,3 +142,15 @@ def test_dump_folder_reads_arrays_and_lines(spark, tmp_path):
         F.expr("variant_get(element, '$.id', 'string')").alias("id"),
         F.expr("variant_get(element, '$.first_name', 'string')").alias("name")).collect()
     assert sorted((r.id, r.name) for r in lines) == [("z1", "Zoë"), ("z2", None)]
+
+
+def test_dump_load_error_mode_writes_nothing(spark, data_root, work):
+    from profileflow.plans.dump_jobs import KeyConflict, load_dumps_into_users
+    data_dir = f"{data_root}/odd"
+    table = UsersTable(spark, work + "/users")
+    table.ensure(seed=spark.read.parquet(f"{data_dir}/users.parquet"))
+    before = table.read().count()
+    dumps = spark.read.parquet(f"{data_dir}/dump_files.parquet")
+    with pytest.raises(KeyConflict):
+        load_dumps_into_users(spark, dumps, table, work + "/load", on_conflict="error")
+    assert table.read().count() == before

@@ -156,3 +156,17 @@ def test_topic_to_users_job_on_odd_tables(spark, data_root):
     for i, d in new.items():
         assert (got[i].registered_date, got[i].address, got[i].phone) == (
             d["registered_date"], d["address"], d["phone"])
+
+
+def test_second_resume_appends_nothing(spark, small, tmp_path):
+    from profileflow.plans.stream_jobs import resume_from_commits
+    work = _work(tmp_path)
+    table = UsersTable(spark, work + "/users")
+    table.ensure(seed=spark.read.parquet(f"{small}/users.parquet"))
+    topic = spark.read.parquet(f"{small}/topic_messages.parquet")
+    commits = spark.read.parquet(f"{small}/consumer_commits.parquet")
+    first = resume_from_commits(spark, topic, commits, table, work).count()
+    n = table.read().count()
+    assert first > 0
+    assert resume_from_commits(spark, topic, commits, table, work).count() == 0
+    assert table.read().count() == n

@@ -154,3 +154,25 @@ def test_dump_load_error_mode_writes_nothing(spark, data_root, work):
     with pytest.raises(KeyConflict):
         load_dumps_into_users(spark, dumps, table, work + "/load", on_conflict="error")
     assert table.read().count() == before
+
+
+def test_reports_on_an_empty_table(spark, tmp_path):
+    from profileflow.operators import reports as R
+    from profileflow.schemas import STORED_SCHEMA
+    empty = spark.createDataFrame([], STORED_SCHEMA)
+    assert [tuple(r) for r in R.total_users(empty).collect()] == [(0,)]
+    assert R.gender_distribution(empty).count() == 0
+    assert R.top_post_codes(empty).count() == 0
+    assert R.registrations_by_year(empty).count() == 0
+    rows = R.dashboard_report(empty, staging=str(tmp_path / "counts")).collect()
+    assert [tuple(r) for r in rows] == [("total_users", None, 0, None)]
+
+
+def test_top_codes_tie_at_the_cut(spark):
+    from profileflow.operators import reports as R
+    # Made-up post codes: eleven codes, the last two tied at rank ten.
+    codes = [f"{c:05d}" for c in range(9) for _ in range(3)] + ["10240", "10230"] * 2
+    df = spark.createDataFrame([(f"id{i}", c) for i, c in enumerate(codes)],
+                               "id string, post_code string")
+    top = [tuple(r) for r in R.top_post_codes(df).orderBy("rank").collect()]
+    assert len(top) == 10 and top[-1] == (10, "10230", 2)

@@ -108,3 +108,19 @@ def test_name_model_learns_suffixes(spark):
                                     "id string, first_name string")
     got = {r.id: r.predicted_gender for r in N.predict(model, targets).collect()}
     assert got == {"t1": "female", "t2": "male"}
+
+
+def test_widths_count_code_points(spark):
+    from profileflow.operators.keys import enforce_key
+    from profileflow.schemas import STORED_SCHEMA
+    # Made-up rows: 250 and 251 three-byte characters, and an id one character too long.
+    rows = [("a", "é" * 250), ("b", "漢" * 251), ("c" * 2251, "x"), (None, "y")]
+    base = {c: None for c in STORED_SCHEMA.names}
+    data = [({**base, "id": i, "address": a}, n) for n, (i, a) in enumerate(rows)]
+    df = spark.createDataFrame([tuple(d[c] for c in STORED_SCHEMA.names) + (n,)
+                                for d, n in data], STORED_SCHEMA.simpleString()[7:-1] + ",n int")
+    stored = spark.createDataFrame([], "id string")
+    kept, refused = enforce_key(df, stored, ["n"], ["n"])
+    assert [r.id for r in kept.collect()] == ["a"]
+    assert sorted((r.n, r.reason) for r in refused.collect()) == [
+        (1, "too_wide:address"), (2, "id_too_wide"), (3, "null_id")]

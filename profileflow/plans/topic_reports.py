@@ -145,8 +145,10 @@ def profile_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     dec = stage(_decoded(spark, data_dir).filter(F.col("id").isNotNull()),
                 run_folder(spark, "profile_change_history") + "/decoded")
     values = list(FLAT_FIELDS)
-    hour = F.floor(F.unix_seconds("timestamp") / HOUR_S)
-    withprev = previous_in_group(dec, ["id"], ARRIVAL, values, bucket=hour)
+    # Minute buckets: a hot id is split into one group per minute of its messages,
+    # and the carry table holds at most one row per (id, minute).
+    minute = F.floor(F.unix_seconds("timestamp") / 60)
+    withprev = previous_in_group(dec, ["id"], ARRIVAL, values, bucket=minute)
     diffs = F.array(*[F.when(~F.col(f).eqNullSafe(F.col("prev_" + f)), F.lit(f)) for f in values])
     changed = F.filter(diffs, lambda x: x.isNotNull())
     out = withprev.filter(F.col("has_prev")).select("id", "partition", "offset", "timestamp",

@@ -47,3 +47,49 @@ def changed_fields_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     per_field = changes.select("id", F.explode("changed").alias("field"))
     return per_field.groupBy("field").agg(F.count(F.lit(1)).alias("n_changes"),
                                           F.count_distinct("id").alias("n_ids"))
+
+
+def users_dashboard_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard figures per country, from accepted API profiles.
+
+    Each id counts once, with its earliest accepted response (fetched_at,
+    then response_id). Per country: the total of ids, the gender split
+    with shares, the ten post codes with most ids (ties to the lower code)
+    and ids per registration year. Columns: country, metric, label,
+    n_users, share.
+    """
+    from profileflow.functions.profile import parse_iso_utc, utc_year
+    from profileflow.operators.ordering import top_k_per_group
+    from profileflow.operators.reports import TOP_K, share_of_total
+    use_utc(spark)
+    prof = A.accepted_profiles(read_table(spark, data_dir, "api_responses"),
+                               keep=("response_id", "fetched_at"),
+                               fields=["id", "gender", "post_code", "registered_date"],
+                               extra={"country": "location.country"})
+    firsts = first_per_key(prof, ["id"], ["fetched_at", "response_id"],
+                           ["country", "gender", "post_code", "registered_date"])
+    firsts = firsts.filter(F.col("country").isNotNull())
+    reg = parse_iso_utc(F.col("registered_date"))
+    base = firsts.select("country", "gender", "post_code",
+                         F.when(reg.isNotNull(), utc_year(reg).cast("string")).alias("year"))
+    pairs = base.select("country", F.explode(F.array(
+        F.struct(F.lit("total_users").alias("metric"), F.lit(None).cast("string").alias("label")),
+        F.struct(F.lit("gender").alias("metric"), F.col("gender").alias("label")),
+        F.struct(F.lit("top_post_code").alias("metric"), F.col("post_code").alias("label")),
+        F.struct(F.lit("registration_year").alias("metric"), F.col("year").alias("label")),
+    )).alias("g")).select("country", "g.metric", "g.label")
+    pairs = pairs.filter((F.col("metric") == "total_users") | F.col("label").isNotNull())
+    counts = pairs.groupBy("country", "metric", "label").agg(F.count(F.lit(1)).alias("n_users"))
+    no_share = F.lit(None).cast("double").alias("share")
+    total = counts.filter(F.col("metric") == "total_users").select(
+        "country", "metric", "label", "n_users", no_share)
+    gender = share_of_total(counts.filter(F.col("metric") == "gender"),
+                            partition=["country"]).select("country", "metric", "label",
+                                                          "n_users", "share")
+    codes = top_k_per_group(counts.filter(F.col("metric") == "top_post_code"), ["country"],
+                            [F.col("n_users").desc(), F.col("label").asc()], TOP_K,
+                            salt=F.col("label")).select("country", "metric", "label", "n_users",
+                                                        no_share)
+    years = counts.filter(F.col("metric") == "registration_year").select(
+        "country", "metric", "label", "n_users", no_share)
+    return total.unionByName(gender).unionByName(codes).unionByName(years)

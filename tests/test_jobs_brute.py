@@ -412,3 +412,28 @@ def test_field_presence_and_registrations(spark, case):
     want = [(leaf, c["present"], c["null"], c["absent"]) for leaf, c in counts.items()]
     same(AR.api_field_presence(spark, case.dir), want)
     same(AR.registrations_from_api_bodies(spark, case.dir), years.items())
+
+
+def test_users_dashboard_by_country(spark, case):
+    from profileflow.plans import ops_reports as OR
+    first = {}
+    for r in sorted((r for r in case.responses if r["reason"] is None),
+                    key=lambda r: (r["fetched_at"], r["response_id"])):
+        first.setdefault(r["flat"]["id"], r)
+    per = defaultdict(list)
+    for r in first.values():
+        country = text(get(r["profile"], "location.country"))
+        if country is not None:
+            per[country].append(r["flat"])
+    want = []
+    for country, fs in per.items():
+        want.append((country, "total_users", None, len(fs), None))
+        g = Counter(f["gender"] for f in fs if f["gender"] is not None)
+        want += [(country, "gender", k, v, round(v / sum(g.values()), 6)) for k, v in g.items()]
+        pc = Counter(f["post_code"] for f in fs if f["post_code"] is not None)
+        top = sorted(pc.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]
+        want += [(country, "top_post_code", k, v, None) for k, v in top]
+        ys = Counter(parse_ts(f["registered_date"]).year for f in fs
+                     if parse_ts(f["registered_date"]) is not None)
+        want += [(country, "registration_year", str(k), v, None) for k, v in ys.items()]
+    same(OR.users_dashboard_by_country(spark, case.dir), want)

@@ -60,7 +60,7 @@ def train(labelled: DataFrame, epochs: int = 5, piece: int = 200, rejected: floa
     rows = labelled.filter("text is not null and lang is not null").select(
         F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang", F.xxhash64("text").alias("h")
     ).orderBy("h", "lang").limit(SAMPLE_ROWS).toPandas()
-    rows = rows[[any(map(str.isalpha, t)) for t in rows["text"]]]
+    rows = rows[rows["text"].map(lambda t: any(map(str.isalpha, t))).astype(bool)]
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], None)
@@ -89,7 +89,7 @@ def train(labelled: DataFrame, epochs: int = 5, piece: int = 200, rejected: floa
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_rejected``.
+    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_rejected`` added or replaced.
 
     Whole texts are scored. Null texts and texts without a letter are
     undetermined, score 0 and are rejected, like those whose best
@@ -99,11 +99,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
-    out = docs.withColumn("_language", predict("text"))
-    score = F.col("_language.score")
-    return out.select(*docs.columns, F.col("_language.lang").alias("lang_pred"), score.alias("lang_score"),
-                      ((F.col("_language.lang") == UNDETERMINED) | (score < model.threshold)
-                       ).alias("lang_rejected"))
+    found = F.col("_language.lang")
+    return docs.withColumn("_language", predict("text")).withColumns({
+        "lang_pred": found, "lang_score": F.col("_language.score"),
+        "lang_rejected": (found == UNDETERMINED) | (F.col("_language.score") < model.threshold),
+    }).drop("_language")
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,6 +89,11 @@ def _positions(rows: DataFrame) -> DataFrame:
         "_h", "_range", "_s", "_r", "_own", "_before")
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` over all shuffle partitions, however few they are: each is about to become many."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def draw_counts(targets: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """``shard, source, n, first``: slots of each source in each output shard.
 
@@ -108,7 +113,8 @@ def draw_counts(targets: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
         "low", F.coalesce(F.lag("high").over(by_name), F.lit(0.0)))
     slots = F.ceil(F.col("all") / plan.block_words)
     shards = F.ceil(slots / plan.shard_slots)
-    drawn = shares.select("*", slots.alias("slots"), F.explode(
+    # One row per source becomes one per shard, then one per slot: deal them out first.
+    drawn = _dealt(shares, "source").select("*", slots.alias("slots"), F.explode(
         F.sequence(F.lit(0).cast("bigint"), shards - 1)).alias("shard"))
     size = F.least(F.lit(plan.shard_slots), F.col("slots") - F.col("shard") * plan.shard_slots)
     offset = F.pmod(F.xxhash64(F.lit(plan.seed), "shard"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -156,7 +162,7 @@ def mix(docs: DataFrame, work: str, plan: MixPlan = MixPlan(),
     blocks = targets.select(F.col("source").alias("_s"), F.ceil(F.col("source_size") / b).alias("_blocks"))
     drawn = draw_counts(targets, plan).join(blocks,
                                             F.col("source").eqNullSafe(F.col("_s")))
-    slot = drawn.select("source", "_blocks", F.explode(
+    slot = _dealt(drawn, "source", "shard").select("source", "_blocks", F.explode(
         F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("slot"))
     slot = slot.filter(F.col("slot") < plan.max_passes * F.col("_blocks"))
     taken = slot.select("source", permuted(F.col("slot") % F.col("_blocks"), F.col("_blocks"),
@@ -190,15 +196,15 @@ def mixed_documents(docs: DataFrame, work: str, plan: MixPlan = MixPlan()) -> Da
     _, pieces = mix(numbered, work, plan, F.col("_row"))
     each = pieces.select("row", "begin", "words", F.explode(
         F.sequence(F.lit(1), F.col("times").cast("int"))).alias("pass"))
-    taken = each.groupBy("row", "pass").agg(
+    taken = each.groupBy(F.col("row").alias("_taken_row"), "pass").agg(
         F.sum("words").alias("_taken"),
-        F.sort_array(F.collect_list(F.struct("begin", "words"))).alias("_pieces"))
+        F.sort_array(F.collect_list(F.struct("begin", "words"))).alias("_pieces")).drop("pass")
     # A word with the white space behind it.
     spaced = F.split(F.ltrim(F.col("text"), F.lit(WHITE_SPACE)), r"(?<=[ \t-\r])(?=[^ \t-\r])")
     part = let(spaced, lambda w: F.when(F.size(w) == F.col("_taken"), F.col("text")).otherwise(
         F.array_join(F.flatten(F.transform("_pieces", lambda p: F.slice(
             w, (p["begin"] + 1).cast("int"), p["words"].cast("int")))), "")))
-    out = numbered.join(taken, numbered["_row"] == taken["row"]).withColumn("text", part)
+    out = numbered.join(taken, F.col("_row") == F.col("_taken_row")).withColumn("text", part)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast("bigint"))
     return out.select(*docs.columns)

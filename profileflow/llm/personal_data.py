@@ -176,7 +176,8 @@ def redact(docs: DataFrame, work: str, rules: PatternRules = PatternRules()) ->
     All rows and columns stay; ``n_chars``, where present, follows the new text.
     """
     found = find_personal_data(docs, work, rules).filter(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "spans").dropDuplicates(["_id", "_digest"])
+        F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("spans").alias("_spans")
+    ).dropDuplicates(["_id", "_digest"])
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -194,7 +195,7 @@ def redact(docs: DataFrame, work: str, rules: PatternRules = PatternRules()) ->
 
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id"))
                        & (F.xxhash64("text") == F.col("_digest")), "left")
-    out = joined.withColumn("text", mask("text", "spans"))
+    out = joined.withColumn("text", mask("text", "_spans"))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast("bigint"))
     return out.select(*docs.columns)

@@ -108,7 +108,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
 
-    return docs.select(*docs.columns, score("text").alias("toxicity"))
+    return docs.withColumn("toxicity", score("text"))
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,16 +50,15 @@ def held_out(doc_id: Column) -> Column:
 
 def train(labelled: DataFrame, epochs: int = 5, piece: int = 200, rejected: float = 0.001,
           seed: int = 1) -> LanguageModel:
-    """Fit a model on ``text, lang`` rows, of which ``SAMPLE_ROWS`` are used.
+    """Fit a model on ``text, lang`` rows, of which about ``SAMPLE_ROWS`` are used.
 
-    The rows are those with the smallest text hash, cut to ``SAMPLE_CHARS``
-    characters; every epoch learns from another piece of each. A fifth is
+    The rows are a random sample, cut to ``SAMPLE_CHARS`` characters; every epoch learns from another piece of each. A fifth is
     kept for calibration: ``rejected`` is the share of it that falls below the
     threshold. Without any labelled row every text is undetermined.
     """
-    rows = labelled.filter("text is not null and lang is not null").select(
-        F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang", F.xxhash64("text").alias("h")
-    ).orderBy("h", "lang").limit(SAMPLE_ROWS).toPandas()
+    known = labelled.filter("text is not null and lang is not null")
+    share = min(1.0, SAMPLE_ROWS / max(1, known.count()))
+    rows = known.sample(share, seed).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang").toPandas()
     rows = rows[rows["text"].map(lambda t: any(map(str.isalpha, t))).astype(bool)]
     languages = sorted(rows["lang"].unique())
     if not languages:

@@ -28,7 +28,7 @@ WINDOW = 2048
 MAX_QUEUES = 64
 END_OF_DOCUMENT = 1
 BLOCK = 512
-WORD_CACHE = 500_000
+WORD_CACHE = 300_000
 
 
 class WordEncoder:
@@ -42,32 +42,55 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        self._learn([b".", b","])
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words of letters only are encoded together, as one text."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, owner = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        if len(starts) != len(words):  # normalising a letter can split its word
+            single = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            return [np.array(e.ids, "<u4").tobytes() for e in single]
+        raw, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        return [raw[i:j] for i, j in zip(edges, edges[1:])]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words; a full stop or comma behind letters or digits is a token of its own."""
-        cores = [w.decode() for w in words]
-        marked = [c[-1] in ".," and c[:-1].isalnum() for c in cores]
-        cores = [c[:-1] if m else c for c, m in zip(cores, marked)]
-        for i in range(0, len(words), 10_000):
-            found = self.tokenizer.encode_batch_fast(cores[i:i + 10_000], add_special_tokens=False)
-            for word, mark, e in zip(words[i:], marked[i:], found):
-                ids = np.array(e.ids, "<u4").tobytes()
-                self.known[word] = ids + self.known[word[-1:]] if mark else ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        raw = text.encode()
+        """Encode new words; a full stop or comma behind letters is a token of its own."""
+        known, letters, other, marked = self.known, [], [], []
+        for word in words:
+            text = word.decode()
+            if text.isalpha():
+                letters.append((word, text))
+            elif text[-1] in ".," and text[:-1].isalpha():
+                marked.append(word)
+                if word[:-1] not in known:
+                    letters.append((word[:-1], text[:-1]))
+            else:
+                other.append((word, text))
+        letters = list(dict(letters).items())
+        for i in range(0, len(letters), 1000):
+            some = letters[i:i + 1000]
+            known.update(zip((w for w, _ in some), self._encode_words([t for _, t in some])))
+        if other:
+            single = self.tokenizer.encode_batch_fast([t for _, t in other], add_special_tokens=False)
+            known.update((w, np.array(e.ids, "<u4").tobytes()) for (w, _), e in zip(other, single))
+        for word in marked:
+            known[word] = known[word[:-1]] + known[word[-1:]]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
         # Special tokens are written in lower case and found before case is dropped.
-        words = (raw if b"<|" in raw else raw.lower()).split()
-        new = {w for w in words if w not in self.known}
+        raw = [text.encode() for text in texts]
+        words = [(r if b"<|" in r else r.lower()).split() for r in raw]
+        known = self.known
+        new = {w for own in words for w in own if w not in known}
         if new:
-            if len(self.known) + len(new) > WORD_CACHE:
-                self.known.clear()
-                new = set(words)
-            new -= {b".", b","}
-            self._learn([w for w in (b".", b",") if w not in self.known])
+            if len(known) + len(new) > WORD_CACHE:
+                known.clear()
+                new = {b".", b",", *(w for own in words for w in own)}
             self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(known.__getitem__, own)) for own in words]
 
 
 @lru_cache(maxsize=1)
@@ -145,7 +168,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         part = TaskContext.get().partitionId()
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            out = [encoder.encode(text or "") + end for text in batch["text"]]
+            texts = [text or "" for text in batch["text"]]
+            out = [ids + end for i in range(0, len(texts), 64) for ids in encoder.encode(texts[i:i + 64])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "source": batch["source"], "part": part,
                                 "place": range(place, place + len(out)),
                                 "tokens": [len(x) // 4 for x in out], "ids": out})

@@ -53,17 +53,16 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> t
     return float(max(w[0], 1e-3)), float(w[1])
 
 
-def train(labelled: DataFrame) -> ToxicityModel:
-    """Fit a model on ``text, toxic`` rows, of which ``SAMPLE_ROWS`` per label are used.
+def train(labelled: DataFrame, seed: int = 1) -> ToxicityModel:
+    """Fit a model on ``text, toxic`` rows, of which about ``SAMPLE_ROWS`` per label are used.
 
-    The rows are those with the smallest text hash, cut to ``SAMPLE_CHARS``
-    characters. Unless both labels occur, every score is 0.
+    The rows are a random sample, cut to ``SAMPLE_CHARS`` characters. Unless both labels occur, every score is 0.
     """
-    known = labelled.filter("text is not null and toxic in (0, 1)").select(
-        F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "toxic", F.xxhash64("text").alias("h"))
-    rows = pd.concat([known.filter(F.col("toxic") == v).orderBy("h").limit(SAMPLE_ROWS).toPandas()
-                      for v in (0, 1)], ignore_index=True)
+    known = labelled.filter("text is not null and toxic in (0, 1)")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    rows = known.sampleBy("toxic", {v: min(1.0, SAMPLE_ROWS / n) for v, n in counts.items()}, seed).select(
+        F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "toxic").toPandas()
+    rows = rows.sort_values("toxic", kind="stable", ignore_index=True)
     return fit(rows, counts) if len(counts) == 2 else ToxicityModel(None)
 
 

@@ -12,6 +12,7 @@ into, cuts the documents there and knows their place.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -42,6 +43,10 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        # Whether the model alone encodes plain words as the whole tokenizer does.
+        model, probe = self.tokenizer.model, ["the", "unpackaged", "qzx", "a"]
+        self.plain = all([t.id for t in model.tokenize(w)] == self.tokenizer.encode(
+            w, add_special_tokens=False).ids for w in probe)
         self._learn([b".", b","])
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
@@ -58,7 +63,15 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words; a full stop or comma behind letters is a token of its own."""
         known, letters, other, marked = self.known, [], [], []
+        model, number = self.tokenizer.model.tokenize, struct.Struct("<I").pack
         for word in words:
+            core = word[:-1] if word[-1:] in (b".", b",") else word
+            if self.plain and core.isalpha() and core.islower():  # ASCII letters only, as these are bytes
+                if core not in known:
+                    known[core] = b"".join([number(t.id) for t in model(core.decode())])
+                if core is not word:
+                    marked.append(word)
+                continue
             text = word.decode()
             if text.isalpha():
                 letters.append((word, text))
@@ -84,7 +97,7 @@ class WordEncoder:
         raw = [text.encode() for text in texts]
         words = [(r if b"<|" in r else r.lower()).split() for r in raw]
         known = self.known
-        new = {w for own in words for w in own if w not in known}
+        new = set().union(*(set(own).difference(known) for own in words))
         if new:
             if len(known) + len(new) > WORD_CACHE:
                 known.clear()

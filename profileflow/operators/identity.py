@@ -1,13 +1,8 @@
 """Identity resolution: ids linked by a shared e-mail, phone or username.
 
-Links form a bipartite graph of ids and attribute values. Its connected
-components are found by min-label propagation with pointer jumping, all in
-DataFrames: each round takes the smallest label per value, then per id,
-then replaces every label by its own label's label. A value shared by a
-huge number of ids is one aggregation key (reduced map-side) and one
-skewed join key (split by adaptive execution); no pairs of ids are ever
-generated. Each round's labels are written to a folder under
-``spark.checkpoint.dir``, so a lost executor recomputes at most one round.
+Links form a bipartite graph of ids and attribute values, whose connected
+components are the clusters. A value shared by a huge number of ids is one
+pre-aggregated key; no pairs of ids are ever generated.
 """
 
 from __future__ import annotations
@@ -16,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profileflow.functions.jsontext import trim_space
-
-MAX_ROUNDS = 64
+from profileflow.operators.components import connected_components
 
 
 def identity_links(profiles: DataFrame) -> DataFrame:
@@ -32,35 +26,15 @@ def identity_links(profiles: DataFrame) -> DataFrame:
     return links.filter(F.col("value").isNotNull()).distinct()
 
 
-def connected_ids(links: DataFrame, work: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_ids(links: DataFrame, work: str) -> DataFrame:
     """Per linked id, ``label``: the smallest id of its connected component.
 
-    Every round's labels are written under ``work`` and read back, which
-    cuts the lineage and lets a lost executor resume from the last round.
+    Ids sort before the values that link them, so the smallest node of a
+    component is an id. Every round of labelling is a table under ``work``.
     """
-    spark = links.sparkSession
-    links.write.mode("overwrite").parquet(f"{work}/links")
-    links = spark.read.parquet(f"{work}/links")
-    labels = links.select("id").distinct().withColumn("label", F.col("id"))
-    for i in range(max_rounds):
-        per_value = links.join(labels, "id").groupBy("value").agg(F.min("label").alias("vlabel"))
-        per_id = links.join(per_value, "value").groupBy("id").agg(F.min("vlabel").alias("cand"))
-        step = labels.join(per_id, "id", "left").select(
-            "id", F.col("label").alias("old"),
-            F.least("label", F.coalesce("cand", "label")).alias("label"))
-        # Pointer jumping: take the label of the label.
-        jump = step.alias("a").join(step.select("id", "label").alias("b"),
-                                    F.col("a.label") == F.col("b.id"), "left")
-        label = F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-        out = jump.select(F.col("a.id").alias("id"), label.alias("label"),
-                          (label != F.col("a.old")).alias("changed"))
-        path = f"{work}/labels/round={i}"
-        out.write.mode("overwrite").parquet(path)
-        new = spark.read.parquet(path)
-        labels = new.select("id", "label")
-        if not new.filter(F.col("changed")).take(1):
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = links.select(F.concat(F.lit("0:"), "id"), "value")
+    found = connected_components(edges, work).filter(F.col("node").startswith("0:"))
+    return found.select(F.expr("substring(node, 3)").alias("id"), F.expr("substring(component, 3)").alias("label"))
 
 
 def clusters(profiles: DataFrame, work: str) -> DataFrame:

@@ -80,7 +80,7 @@ class ApiUsersSink:
         published = self.spark.read.parquet(f"{self.work}/published/{part}")
         publish_to_folder(published.select(F.lit(None).cast("binary").alias("key"), "value",
                                            F.lit(DEFAULT_TOPIC).alias("topic")),
-                          f"{self.work}/topic/{part}")
+                          f"{self.work}/topic", batch_id)
         dec = decode_messages(published, keep=["response_id", "fetched_at"])
         self.appender.process(dec.select(*STORED_COLUMNS, "fetched_at", "response_id"), batch_id)
 

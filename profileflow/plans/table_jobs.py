@@ -70,7 +70,9 @@ def users_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_by_year(users: DataFrame, folder: str) -> None:
     """Rewrite users as Parquet partitioned by UTC registration year (NULL years kept)."""
     typed = typed_users(users).withColumn("reg_year", utc_year(F.col("registered_date")))
-    typed.write.mode("overwrite").partitionBy("reg_year").parquet(folder)
+    # Rebalanced by year: few files each. Static, so years no longer present go too.
+    (typed.hint("rebalance", "reg_year").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("reg_year").parquet(folder))
 
 
 def read_year(spark: SparkSession, folder: str, year: int | None) -> DataFrame:

@@ -134,7 +134,7 @@ def post_code_integer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("post_code").isNotNull())
     counts = codes.groupBy("post_code").agg(F.count(F.lit(1)).alias("n_messages"))
     pc = F.col("post_code")
-    reason = (F.when(~pc.rlike(r"^[0-9]+$"), "not_numeric")
+    reason = (F.when((pc == "") | pc.rlike("[^0-9]"), "not_numeric")
               .when((F.length(pc) > 1) & pc.startswith("0"), "leading_zero"))
     return counts.select("post_code", reason.alias("reason"), "n_messages").filter(
         F.col("reason").isNotNull())

@@ -95,3 +95,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True if a table was written to ``path`` to the end; a killed write leaves only parts."""
+    return path_exists(spark, f"{path}/_SUCCESS")

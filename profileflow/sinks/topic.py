@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profileflow.session import path_exists
+
 
 def encode_rows(columns: list[str]) -> Column:
     """The named columns as UTF-8 JSON bytes, null fields written as null."""
@@ -25,20 +27,30 @@ def to_messages(profiles: DataFrame, columns: list[str], topic: str) -> DataFram
                            F.lit(topic).alias("topic"))
 
 
-def publish_to_folder(messages: DataFrame, folder: str) -> None:
+def publish_to_folder(messages: DataFrame, folder: str, batch_id: int | None = None) -> None:
     """Append messages to a folder standing in for the topic.
 
-    Offsets are assigned per batch from the write time and a row number, so
-    a folder topic keeps the Kafka columns; a real broker assigns its own.
+    Offsets continue behind the largest one in the folder, as a broker's
+    would. With a ``batch_id`` the messages form a batch of their own, and
+    publishing the same batch again replaces it.
     """
+    spark = messages.sparkSession
+    start = 0
+    if path_exists(spark, folder):
+        there = spark.read.schema("offset bigint, batch_id bigint").parquet(folder)
+        other = F.lit(True) if batch_id is None else F.coalesce(F.col("batch_id") != batch_id, F.lit(True))
+        start = there.filter(other).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
     out = messages.select(
         "key", "value", "topic",
         F.lit(0).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(start)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out.write.mode("append").parquet(folder)
+    if batch_id is None:
+        out.write.mode("append").parquet(folder)
+    else:
+        out.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

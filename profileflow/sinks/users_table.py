@@ -5,10 +5,8 @@ hash of ``id``. Appends add files to the buckets their rows hash to; an
 upsert rewrites only the buckets whose ids changed (dynamic partition
 overwrite), so replacing a few rows never rewrites the whole table. A
 small spec beside the data records the key, the column widths and the
-bucket count, and every writer here is held to it.
-
-Writers enforce the key themselves (Parquet has no constraints): callers
-pass rows already checked by :mod:`profileflow.operators.keys`.
+bucket count. Parquet has no constraints, so appends and upserts check
+their rows against both and refuse them as a whole before writing.
 """
 
 from __future__ import annotations
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profileflow.functions.profile import parse_iso_utc
+from profileflow.operators.keys import invalid_reason
 from profileflow.schemas import COLUMN_WIDTHS, STORED_COLUMNS, STORED_SCHEMA
 from profileflow.session import path_exists
 
@@ -69,22 +68,23 @@ class UsersTable:
         return int(self.spec()["n_buckets"]) if self.exists() else self._n_buckets
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        """Rows with their bucket, one write task per bucket (one new file per bucket).
+        """Rows with their bucket, gathered by bucket so that each gets few new files.
 
-        Ids are unique, so buckets are even; without this every task would
-        write a file into every bucket.
+        Adaptive execution splits large buckets over several tasks.
         """
-        n = self.n_buckets
-        return stored_text(rows).withColumn(BUCKET, self._bucket_of()).repartition(n, BUCKET)
+        return stored_text(rows).withColumn(BUCKET, self._bucket_of()).hint("rebalance", BUCKET)
 
     # -- create ---------------------------------------------------------
     def ensure(self, seed: DataFrame | None = None) -> bool:
         """Create the table if absent, from ``seed`` rows or empty; True if created.
 
-        An existing table and its rows are left untouched.
+        An existing table and its rows are left untouched; data at the path
+        that is no table of this kind is refused.
         """
         if self.exists():
             return False
+        if path_exists(self.spark, self.path):
+            raise ValueError(f"{self.path} holds data but no table spec; it was left as it is")
         rows = seed if seed is not None else self.spark.createDataFrame([], STORED_SCHEMA)
         (self._with_bucket(rows).write.mode("overwrite").partitionBy(BUCKET)
          .parquet(self.path))
@@ -124,8 +124,21 @@ class UsersTable:
         return self._read_buckets(self.buckets_of(ids)).select("id")
 
     # -- write ----------------------------------------------------------
+    def _check(self, rows: DataFrame) -> None:
+        """Raise ValueError if a row is over-wide, has no id, or shares its id with another."""
+        bad = stored_text(rows).withColumn("_reason", invalid_reason()).filter("_reason is not null").first()
+        if bad:
+            raise ValueError(f"row {bad['id']!r} breaks the table's rules: {bad['_reason']}")
+        twice = rows.groupBy("id").count().filter("count > 1").first()
+        if twice:
+            raise ValueError(f"id {twice['id']!r} occurs {twice['count']} times")
+
     def append(self, rows: DataFrame) -> None:
-        """Append checked rows in one write; a failed write leaves the table as it was."""
+        """Append new ids in one write; refused rows or a failed write leave the table as it was."""
+        self._check(rows)
+        known = self.ids_near(rows).join(rows.select("id"), "id", "left_semi").first()
+        if known:
+            raise ValueError(f"id {known['id']!r} is stored already")
         self._with_bucket(rows).write.mode("append").partitionBy(BUCKET).parquet(self.path)
 
     def upsert(self, rows: DataFrame, staging_root: str) -> None:
@@ -135,6 +148,7 @@ class UsersTable:
         bucket contents are first written to a staging folder under
         ``staging_root`` (a table cannot be overwritten while it is read).
         """
+        self._check(rows)
         new = self._with_bucket(rows)
         schema = T.StructType(STORED_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
         # Only the touched buckets are read (partition pruning) and rewritten.
@@ -142,7 +156,7 @@ class UsersTable:
         kept = old.join(new.select("id"), "id", "left_anti")
         staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
         merged = kept.select(*STORED_COLUMNS, BUCKET).unionByName(new)
-        merged.repartition(self.n_buckets, BUCKET).write.partitionBy(BUCKET).parquet(staging)
+        merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staging)
         staged = self.spark.read.schema(schema).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from profileflow.operators.keys import enforce_key
 from profileflow.schemas import STORED_COLUMNS
-from profileflow.session import path_exists
+from profileflow.session import is_complete, path_exists
 from profileflow.sinks.users_table import UsersTable
 
 
@@ -133,8 +133,10 @@ class KeyedAppender:
         replace = decided.filter(F.col("_action") == "replace").select(*STORED_COLUMNS)
         if replace.take(1):
             # Keep the rows being replaced (first attempt only) for running reports.
-            old_rows = self.table.read().join(replace.select("id"), "id", "left_semi")
-            old_rows.write.mode("ignore").parquet(self._batch_path("replaced_old", batch_id))
+            old = self._batch_path("replaced_old", batch_id)
+            if not is_complete(spark, old):
+                self.table.read().join(replace.select("id"), "id", "left_semi").write.mode(
+                    "overwrite").parquet(old)
             self.table.upsert(replace, self._path("staging"))
 
     def batch_changes(self, batch_id: int) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from profileflow.functions.profile import parse_iso_utc, utc_year
 from profileflow.operators.reports import TOP_K, ranked_top, share_of_total
+from profileflow.session import is_complete
 from profileflow.sinks.users_table import UsersTable
 from profileflow.streaming.keyed_sink import KeyedAppender
 
@@ -45,7 +46,9 @@ class RunningFigures:
 
     def start(self, table: UsersTable) -> None:
         """Record the figures of the table as it stands (batch -1), once."""
-        figure_counts(table.read()).write.mode("ignore").parquet(self.path + "/batch_id=-1")
+        opening = self.path + "/batch_id=-1"
+        if not is_complete(self.spark, opening):
+            figure_counts(table.read()).write.mode("overwrite").parquet(opening)
 
     def update(self, appender: KeyedAppender, batch_id: int) -> None:
         added, new, old = appender.batch_changes(batch_id)

@@ -30,6 +30,14 @@ MAX_QUEUES = 64
 END_OF_DOCUMENT = 1
 BLOCK = 512
 WORD_CACHE = 300_000
+STEP_ROWS = 256
+
+
+def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in steps of few rows, so that a worker holds the results of few documents."""
+    for batch in batches:
+        for i in range(0, len(batch), STEP_ROWS):
+            yield batch.iloc[i:i + STEP_ROWS]
 
 
 class WordEncoder:
@@ -180,9 +188,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         encoder, place = _encoder(tokenizer_file), 0
         part = TaskContext.get().partitionId()
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in batches:
-            texts = [text or "" for text in batch["text"]]
-            out = [ids + end for i in range(0, len(texts), 64) for ids in encoder.encode(texts[i:i + 64])]
+        for batch in _steps(batches):
+            out = [ids + end for ids in encoder.encode([text or "" for text in batch["text"]])]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "source": batch["source"], "part": part,
                                 "place": range(place, place + len(out)),
                                 "tokens": [len(x) // 4 for x in out], "ids": out})
@@ -230,7 +237,7 @@ def pack(docs: DataFrame, tokenizer_file: str, work: str, window: int = WINDOW,
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         schedule = Schedule(lengths, shares, window)
-        for batch in batches:
+        for batch in _steps(batches):
             rows = []
             for doc, n, ids, queue, start in zip(batch["doc_id"], batch["tokens"], batch["ids"],
                                                  batch["queue"], batch["start"]):

@@ -11,8 +11,9 @@ into, cuts the documents there and knows their place.
 
 from __future__ import annotations
 
+import json
 import os
-import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,9 @@ MAX_QUEUES = 64
 END_OF_DOCUMENT = 1
 BLOCK = 512
 WORD_CACHE = 300_000
+LONG_WORD = 1000
+# All ASCII characters but letters, digits and white space.
+MARKS = bytes(b for b in range(128) if not chr(b).isalnum() and not chr(b).isspace())
 STEP_ROWS = 256
 
 
@@ -44,60 +48,60 @@ class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space and ignores case.
 
     Such a tokenizer encodes every word on its own, so words are encoded once
-    and remembered, up to a fixed number.
+    and remembered, up to a fixed number. New words made of letters are encoded
+    together from the vocabulary's ranks, all others by the tokenizer itself.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
-        # Whether the model alone encodes plain words as the whole tokenizer does.
-        model, probe = self.tokenizer.model, ["the", "unpackaged", "qzx", "a"]
-        self.plain = all([t.id for t in model.tokenize(w)] == self.tokenizer.encode(
-            w, add_special_tokens=False).ids for w in probe)
-        self._learn([b".", b","])
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. Words of letters only are encoded together, as one text."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids, owner = np.array(found.ids, "<u4"), np.array(found.word_ids, np.int64)
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        if len(starts) != len(words):  # normalising a letter can split its word
-            single = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in single]
-        raw, edges = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        self._load_ranks(json.loads(self.tokenizer.to_str())["model"])
+
+    def _load_ranks(self, model: dict) -> None:
+        """Prepare the vocabulary for encoding many words at once.
+
+        Byte-pair encoding merges by rank, which here is the id. A space stands for the
+        end of a word: it joins the last letter before anything else merges.
+        """
+        import tiktoken
+        # Byte-level vocabularies write printable bytes as themselves, the rest from U+0100 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        other = sorted(set(range(256)).difference(printable))
+        byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(other)}
+        suffix, ranks = model["end_of_word_suffix"], {}
+        self.ends_word = np.zeros(len(model["vocab"]), bool)
+        for token, number in model["vocab"].items():
+            ends = token.endswith(suffix)
+            self.ends_word[number] = ends
+            ranks[bytes(byte[c] for c in token.removesuffix(suffix)) + b" " * ends] = number
+        self.ranks = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """The ids of each of ``words``, which are lower-case letters only."""
+        ids = self.ranks.encode_to_numpy(" ".join(words) + " ").astype("<u4")
+        raw, edges = ids.tobytes(), [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
         return [raw[i:j] for i, j in zip(edges, edges[1:])]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words; a full stop or comma behind letters is a token of its own."""
-        known, letters, other, marked = self.known, [], [], []
-        model, number = self.tokenizer.model.tokenize, struct.Struct("<I").pack
-        for word in words:
-            core = word[:-1] if word[-1:] in (b".", b",") else word
-            if self.plain and core.isalpha() and core.islower():  # ASCII letters only, as these are bytes
-                if core not in known:
-                    known[core] = b"".join([number(t.id) for t in model(core.decode())])
-                if core is not word:
-                    marked.append(word)
-                continue
-            text = word.decode()
-            if text.isalpha():
-                letters.append((word, text))
-            elif text[-1] in ".," and text[:-1].isalpha():
-                marked.append(word)
-                if word[:-1] not in known:
-                    letters.append((word[:-1], text[:-1]))
-            else:
-                other.append((word, text))
-        letters = list(dict(letters).items())
-        for i in range(0, len(letters), 1000):
-            some = letters[i:i + 1000]
-            known.update(zip((w for w, _ in some), self._encode_words([t for _, t in some])))
-        if other:
-            single = self.tokenizer.encode_batch_fast([t for _, t in other], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for (w, _), e in zip(other, single))
-        for word in marked:
-            known[word] = known[word[:-1]] + known[word[-1:]]
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words. Punctuation behind letters has tokens of its own and is learned once."""
+        known = self.known
+        core = {word: word.rstrip(MARKS) for word in words}
+        cores = list(set(core.values()))
+        joined = b" ".join(cores).decode()
+        # Not every letter is in normal form, and a sigma's lower case depends on its place.
+        usual = "\u03a3" not in joined and unicodedata.is_normalized("NFC", joined)
+        letters = {c: lower for c, lower in zip(cores, joined.lower().split(" "))
+                   if lower.isalpha() and len(c) <= LONG_WORD and (usual or c.isascii())}
+        new = [c for c in letters if c not in known]
+        if new:
+            known.update(zip(new, self._encode_letters([letters[c] for c in new])))
+        tails = {word: word[len(c):] for word, c in core.items() if c in letters and c != word}
+        other = list((set(tails.values()) | {w for w, c in core.items() if c not in letters}).difference(known))
+        single = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
+        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, single))
+        for word, tail in tails.items():
+            known[word] = known[core[word]] + known[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
@@ -109,8 +113,8 @@ class WordEncoder:
         if new:
             if len(known) + len(new) > WORD_CACHE:
                 known.clear()
-                new = {b".", b",", *(w for own in words for w in own)}
-            self._learn(list(new))
+                new = set().union(*words)
+            self._learn(new)
         return [b"".join(map(known.__getitem__, own)) for own in words]
 
 

@@ -17,6 +17,7 @@ import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,7 @@ from profileflow.session import run_folder, stage
 WINDOW = 2048
 MAX_QUEUES = 64
 END_OF_DOCUMENT = 1
-BLOCK = 512
+STEP_WINDOWS = 16_384
 WORD_CACHE = 300_000
 LONG_WORD = 1000
 # All ASCII characters but letters, digits and white space.
@@ -112,8 +113,9 @@ class WordEncoder:
         new = set().union(*(set(own).difference(known) for own in words))
         if new:
             if len(known) + len(new) > WORD_CACHE:
-                known.clear()
-                new = set().union(*words)
+                # The words met first are the frequent ones.
+                known = self.known = dict(islice(known.items(), WORD_CACHE // 3))
+                new = set().union(*words).difference(known)
             self._learn(new)
         return [b"".join(map(known.__getitem__, own)) for own in words]
 
@@ -132,7 +134,8 @@ def served(tokens: np.ndarray, lengths: np.ndarray, shares: np.ndarray) -> np.nd
     """
     low, high = np.zeros(len(tokens)), np.full(len(tokens), (lengths / shares).max() + 1)
     count = lambda due: np.minimum(lengths, np.floor(due[:, None] * shares + 0.5)).astype(np.int64)
-    for _ in range(64):
+    # The same steps for the same queues, so that all tasks agree on every window.
+    for _ in range(int(np.log2(high[:1].sum() * shares.max() + 1)) + 3):
         middle = (low + high) / 2
         over = count(middle).sum(axis=1) >= tokens
         high, low = np.where(over, middle, high), np.where(over, low, middle)
@@ -150,35 +153,35 @@ class Schedule:
     def __init__(self, lengths: np.ndarray, shares: np.ndarray, window: int):
         self.lengths, self.shares, self.window = lengths, shares, window
         self.total = int(lengths.sum())
-        self.windows = -(-self.total // window)
-        self.block = lru_cache(maxsize=64)(self._block)
-
-    def _block(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """For ``BLOCK`` windows: tokens served before each (and after the last), and offsets in it."""
-        edges = np.arange(number * BLOCK, min(self.windows, (number + 1) * BLOCK) + 1)
-        before = served(np.minimum(edges * self.window, self.total), self.lengths, self.shares)
-        taken = np.diff(before, axis=0)
-        return before, np.cumsum(taken, axis=1) - taken
-
-    def cut(self, queue: int, start: int, length: int) -> Iterator[tuple[int, int, int, int]]:
-        """``begin, length, window, offset`` of the pieces of a document at ``start`` of its queue."""
-        low, high = 0, (self.windows - 1) // BLOCK
-        while low < high:
-            middle = (low + high + 1) // 2
-            low, high = (middle, high) if self.block(middle)[0][0, queue] <= start else (low, middle - 1)
-        at, end, number = start, start + length, low
-        while at < end:
-            before, offsets = self.block(number)
-            own = before[:, queue]
-            i = int(np.searchsorted(own, at, side="right")) - 1
-            while i < len(own) - 1 and at < end:
-                upto = min(end, int(own[i + 1]))
-                if upto > at:
-                    yield at - start, upto - at, number * BLOCK + i, int(offsets[i, queue]) + at - int(own[i])
-                    at = upto
-                i += 1
-            number += 1
 
+    def _near(self, queue: np.ndarray, place: np.ndarray, slack: int) -> np.ndarray:
+        """Window of the token at ``place`` of each queue, if ``slack`` more tokens came before it."""
+        due = (place + 0.5) / self.shares[queue]
+        served_by_then = sum(np.minimum(n, np.floor(due * share + 0.5))
+                             for n, share in zip(self.lengths, self.shares)).astype(np.int64)
+        return (served_by_then + slack).clip(0, self.total - 1) // self.window
+
+    def cut(self, queue: np.ndarray, start: np.ndarray, length: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The pieces of documents that lie at ``start`` of their queues, in order.
+
+        Yields arrays: number of the document, begin in it, length, window and offset there.
+        """
+        # Tokens due at one moment are served in some order: look that far around.
+        slack = 2 * len(self.lengths) + 2
+        first, last = self._near(queue, start, -slack), self._near(queue, start + length - 1, slack)
+        upto = np.cumsum(last - first + 1)
+        for at in range(0, int(upto[-1]), STEP_WINDOWS):
+            k = np.arange(at, min(at + STEP_WINDOWS, int(upto[-1])))
+            doc = np.searchsorted(upto, k, side="right")
+            number, own = last[doc] - (upto[doc] - 1 - k), (np.arange(len(k)), queue[doc])
+            edges, where = np.unique(np.concatenate((number, number + 1)), return_inverse=True)
+            taken = served(np.minimum(edges * self.window, self.total), self.lengths, self.shares)
+            before, after = taken[where[:len(k)]], taken[where[len(k):]]
+            begin = np.maximum(before[own], start[doc])
+            size = np.minimum(after[own], (start + length)[doc]) - begin
+            offset = ((after - before).cumsum(axis=1) - after)[own] + begin
+            keep = size > 0
+            yield tuple(column[keep] for column in (doc, begin - start[doc], size, number, offset))
 
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, source, part, place, tokens, ids`` per row of ``docs``.
@@ -242,14 +245,13 @@ def pack(docs: DataFrame, tokenizer_file: str, work: str, window: int = WINDOW,
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         schedule = Schedule(lengths, shares, window)
         for batch in _steps(batches):
-            rows = []
-            for doc, n, ids, queue, start in zip(batch["doc_id"], batch["tokens"], batch["ids"],
-                                                 batch["queue"], batch["start"]):
-                for begin, length, number, offset in schedule.cut(queue, start, n):
-                    crc = zlib.crc32(ids[4 * begin:4 * (begin + length)])
-                    rows.append((doc, begin, length, crc, n, number, offset))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens",
-                                              "sequence_id", "offset"])
+            ids, own_id, own_tokens = (batch[c].array for c in ("ids", "doc_id", "tokens"))
+            for doc, begin, length, number, offset in schedule.cut(
+                    *(batch[c].to_numpy(np.int64) for c in ("queue", "start", "tokens"))):
+                crc = [zlib.crc32(ids[d][i:j]) for d, i, j in zip(
+                    doc.tolist(), (4 * begin).tolist(), (4 * (begin + length)).tolist())]
+                yield pd.DataFrame({"doc_id": own_id[doc], "start": begin, "length": length, "ids_crc32": crc,
+                                    "doc_tokens": own_tokens[doc], "sequence_id": number, "offset": offset})
 
     return encoded.join(starts, ["part", "place"]).select(
         "doc_id", "tokens", "ids", "queue", "start").mapInPandas(

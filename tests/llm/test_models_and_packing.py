@@ -104,3 +104,31 @@ def test_audit_finds_planted_faults(spark, tmp_path):
     assert warc.audit(first, first, str(tmp_path / "b")).count() == 0
     none = first.limit(0)
     assert warc.audit(none, none, str(tmp_path / "c")).count() == 0
+
+
+def test_words_encode_as_the_tokenizer_does(vocabulary):
+    encoder = packing.WordEncoder(vocabulary)
+    rnd = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz" * 3 + "AZéÉèñöÜßяσςΣİ字Å가"
+    words = ["".join(rnd.choices(letters, k=rnd.randint(1, 14))) + rnd.choice(["", "", ".", ",", "!!.", "'s", "«.", "7)"])
+             for _ in range(20_000)]
+    words += ["a" * 3000, "ha" * 30, "don't", "<|endoftext", "<|endoftext|>", "<|ENDOFTEXT|>", "ét", "\x00", "a\xa0b"]
+    texts = [" ".join(words[i:i + 7]) for i in range(0, len(words), 7)]
+    want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+
+
+def test_windows_follow_the_queue_served_next():
+    """Against serving one token at a time; the third queue gets more than its length asks for."""
+    lengths, shares, window = np.array([900, 350, 80, 1]), np.array([600.0, 500.0, 230.0, 1.0]), 64
+    want, taken = [], np.zeros(4, int)
+    for at in range(lengths.sum()):
+        queue = int(np.where(taken < lengths, (taken + 0.5) / shares, np.inf).argmin())
+        want.append((queue, int(taken[queue]), at // window))
+        taken[queue] += 1
+    queue, start = np.array([(q, s) for q in range(4) for s in range(0, lengths[q], 37)]).T
+    length = np.minimum(37, lengths[queue] - start)
+    got = [(int(queue[d]), int(start[d] + b + i), int(n))
+           for piece in packing.Schedule(lengths, shares, window).cut(queue, start, length)
+           for d, b, size, n, _ in zip(*piece) for i in range(size)]
+    assert sorted(got) == sorted(want)

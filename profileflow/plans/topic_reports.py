@@ -102,7 +102,8 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids carried by two or more messages: counts, distinct payloads and time span."""
     dec = D.decode_ids(_messages(spark, data_dir), keep=[*ARRIVAL, "value"])
-    dec = dec.filter(F.col("id").isNotNull())
+    # A digest stands for the value, so that the shuffle carries 32 bytes of it.
+    dec = dec.filter(F.col("id").isNotNull()).withColumn("value", F.unhex(F.sha2("value", 256)))
     out = dec.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_distinct("value").alias("n_distinct_values"),
@@ -162,6 +163,8 @@ def replay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "topic_messages").select("topic", "partition", "offset",
                                                                "value")
     # Copies are identical rows, so grouping by key and value is grouping by key.
+    # A digest stands for the value, so that the shuffle carries 32 bytes of it.
+    raw = raw.withColumn("value", F.unhex(F.sha2("value", 256)))
     per_msg = raw.groupBy("topic", "partition", "offset", "value").agg(
         F.count(F.lit(1)).alias("_copies"))
     out = per_msg.agg(

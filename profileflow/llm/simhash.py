@@ -72,8 +72,10 @@ def link_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nda
     each is linked to the smallest fingerprint that it reaches.
     """
     near = np.empty((len(left), len(right)), bool)
+    # Of a signed number, the bits of the absolute value would be counted.
+    bits, others = left.view(np.uint64), right.view(np.uint64)
     for i in range(0, len(left), 256):
-        near[i:i + 256] = np.bitwise_count(left[i:i + 256, None] ^ right[None, :]) <= radius
+        near[i:i + 256] = np.bitwise_count(bits[i:i + 256, None] ^ others[None, :]) <= radius
     rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
     if not len(rows):
         return left[:0], left[:0]

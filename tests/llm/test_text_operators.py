@@ -117,6 +117,16 @@ def test_tiles_link_a_dense_group_without_all_pairs():
     assert set(b.tolist()) == {0}
 
 
+def test_tiles_link_fingerprints_that_differ_in_the_highest_bit():
+    import numpy as np
+    one = np.array([0x1234_5678_9ABC_DEF0], np.uint64)
+    for others in [(), *((i,) for i in range(63)), *((i, j) for i in range(63) for j in range(i))]:
+        other = one ^ np.uint64(sum(1 << b for b in (63, *others)))
+        for radius in (1, 2, 3):
+            a, _ = simhash.link_tiles(one.view(np.int64), other.view(np.int64), radius)
+            assert len(a) == (len(others) < radius), others
+
+
 def test_mixture(spark, docs, rows, tmp_path, empty):
     plan = mixing.MixPlan(block_words=16)
     sized, pieces = mixing.mix(docs, str(tmp_path / "a"), plan)

@@ -74,6 +74,15 @@ def test_common_lines_are_removed_and_depleted_documents_marked(spark, tmp_path,
     assert line_frequency.judge_documents(empty, str(tmp_path)).count() == 0
 
 
+def test_common_lines_of_a_large_host(spark, tmp_path):
+    """A made-up host of 1,000 pages, of which 30 hold little but the same notice."""
+    rows = [(i, f"text {i * 'x'} that only this page has\n" + "one two three four " * (i % 2), "a") for i in range(970)]
+    rows += [(1000 + i, f"this notice stands on some of the pages\n{i * 'y'}z", "a") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = line_frequency.judge_documents(docs, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in got if r["depleted"]} == set(range(1000, 1030))
+
+
 def test_simhash_groups(spark, docs, rows, tmp_path, empty):
     """Every pair of fingerprints is compared here; chains of close ones form a group."""
     import xxhash

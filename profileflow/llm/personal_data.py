@@ -37,6 +37,8 @@ class PatternRules:
 
     It is trusted if it introduces ``min_seeds`` different known entities or
     more and at least ``min_trust`` of all identifiers behind it are personal.
+    Known are entities of fixed format and, from the next round on, identifiers
+    that score ``min_trust``; so ``rounds`` bounds how far patterns lead to others.
     """
 
     words: int = 3
@@ -144,8 +146,8 @@ def trusted_patterns(seen: DataFrame, work: str, rules: PatternRules = PatternRu
     scored = edges.withColumn("score", F.col("seed").cast("double"))
     for i in range(rules.rounds):
         patterns = stage(scored.groupBy("pattern").agg(
-            F.avg("score").alias("trust"), F.count_if("seed").alias("seeds")
-        ).filter((F.col("seeds") >= rules.min_seeds) & (F.col("trust") > 0)), f"{work}/patterns={i}")
+            F.avg("score").alias("trust"), F.count_if(F.col("score") >= rules.min_trust).alias("known")
+        ).filter((F.col("known") >= rules.min_seeds) & (F.col("trust") > 0)), f"{work}/patterns={i}")
         best = edges.filter(~F.col("seed")).join(patterns, "pattern").groupBy("value").agg(
             F.max("trust").alias("best"))
         scored = edges.join(best, "value", "left").select("pattern", "value", "seed", F.when(

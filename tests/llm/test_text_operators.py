@@ -244,6 +244,18 @@ def test_identifiers_found_by_context(spark, docs, rows, tmp_path, empty):
     assert personal_data.find_personal_data(empty, str(tmp_path / "d")).count() == 0
 
 
+def test_identifiers_found_by_context_lead_to_further_patterns(spark, tmp_path):
+    """All names and addresses here are made up; no address follows the second phrase."""
+    texts = [f"you can reach me at user{i}@mail.example now" for i in range(20)]
+    texts += [f"you can reach me at handle-2048{i} now" for i in range(3)]
+    texts += [f"in games i play as handle-2048{i} mostly" for i in range(3)]
+    texts += ["in games i play as wizard-7731 mostly", "order number of part 1234567 is fine"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in
+           personal_data.find_personal_data(made, str(tmp_path)).collect()}
+    assert got[26] == [(19, 4, 30)] and got[27] == [] and all(len(got[i]) == 1 for i in range(26))
+
+
 def test_fixed_formats_match_plain_patterns():
     """Strings are random and made up."""
     rnd = random.Random(5)

@@ -206,6 +206,39 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         encode, "doc_id bigint, source string, part int, place bigint, tokens bigint, ids binary")
 
 
+def _with_start(rows: DataFrame, queue: str, step: str, order: list[str]) -> DataFrame:
+    """``rows`` with ``start``, the tokens before each in its ``queue``: totals per step, then within each."""
+    totals = rows.groupBy(queue, step).agg(F.sum("tokens").alias("_n"))
+    earlier = Window.partitionBy(queue).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    totals = totals.select(F.col(queue).alias("_of"), F.col(step).alias("_step"),
+                           (F.sum("_n").over(earlier) - F.col("_n")).alias("_before"))
+    within = Window.partitionBy(queue, step).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumn("_own", F.sum("tokens").over(within) - F.col("tokens")).join(
+        totals, F.col(queue).eqNullSafe(F.col("_of")) & (F.col(step) == F.col("_step"))).withColumn(
+        "start", F.col("_own") + F.col("_before")).drop("_of", "_step", "_before", "_own")
+
+
+def _by_due_position(small: DataFrame, sums: DataFrame, weights: dict[str | None, float],
+                     total: float | None) -> DataFrame:
+    """``small`` with ``due``, when a queue of its source alone would serve it, and ``step``, its range of that.
+
+    Shares are the sources' lengths ``n`` in ``sums``, or ``weights`` of ``total`` tokens if given.
+    """
+    share = sums.select(F.col("source").alias("_source"), F.col("n").cast("double").alias("_share"))
+    if total is not None:
+        given = small.sparkSession.createDataFrame(
+            [(s, float(w)) for s, w in weights.items()], "_name string, _weight double")
+        share = share.join(given, F.col("_source").eqNullSafe(F.col("_name")), "left").select(
+            "_source", F.greatest(F.coalesce("_weight", F.lit(0.0)) * total, F.lit(1.0)).alias("_share"))
+    # Every source is due at another point of its documents, or all with a single one would meet halfway.
+    point = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    placed = _with_start(small, "source", "part", ["place"]).join(
+        share, F.col("source").eqNullSafe(F.col("_source")))
+    return placed.select("part", "place", "tokens", (
+        (F.col("start") + point * F.col("tokens")) / F.col("_share")).alias("due")).repartitionByRange(
+        "due", "part", "place").withColumn("step", F.spark_partition_id())
+
+
 def pack(docs: DataFrame, tokenizer_file: str, work: str, window: int = WINDOW,
          weights: dict[str | None, float] | None = None) -> DataFrame:
     """One row per piece of a document: where it starts and which window holds it.
@@ -213,8 +246,9 @@ def pack(docs: DataFrame, tokenizer_file: str, work: str, window: int = WINDOW,
     Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id,
     offset``. All windows but the last are full. ``weights`` are the target
     proportions by source; by default those of the corpus, so all queues end
-    together. The ``MAX_QUEUES - 1`` largest sources have a queue each, the
-    rest share one. Repeated rows are packed each; an empty table gives none.
+    together. The ``MAX_QUEUES - 1`` largest sources have a queue each. The
+    rest share one, in which whole documents follow each other as their own
+    sources' queues would serve them; it keeps its share until all of them end. Repeated rows are packed each; an empty table gives none.
     """
     spark = docs.sparkSession
     encoded = stage(tokenize(docs, tokenizer_file), f"{work}/tokens")
@@ -224,23 +258,25 @@ def pack(docs: DataFrame, tokenizer_file: str, work: str, window: int = WINDOW,
     names = spark.createDataFrame([(s, i) for i, s in enumerate(top)], "_source string, _queue int")
     placed = encoded.select("source", "part", "place", "tokens").join(
         F.broadcast(names), F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "part", "place", "tokens", F.coalesce("_queue", F.lit(len(top))).alias("queue"))
-    # A queue holds the tasks' documents in order: totals per task, then within each task.
-    totals = placed.groupBy("queue", "part").agg(F.sum("tokens").alias("n"))
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
-    totals = totals.withColumn("before", F.sum("n").over(earlier) - F.col("n"))
+        "source", "part", "place", "tokens", F.coalesce("_queue", F.lit(len(top))).alias("queue"))
     lengths = np.zeros(len(top) + 1, np.int64)
-    for r in totals.groupBy("queue").agg(F.sum("n").alias("n")).collect():
+    for r in placed.groupBy("queue").agg(F.sum("tokens").alias("n")).collect():
         lengths[r["queue"]] = r["n"]
     shares = lengths.astype(float)
     if weights:
         shares = np.array([weights.get(s, 0.0) for s in top] + [sum(
             w for s, w in weights.items() if s not in top)]) * lengths.sum()
     shares = np.maximum(shares, 1.0)
-    within = Window.partitionBy("queue", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    starts = placed.withColumn("own", F.sum("tokens").over(within) - F.col("tokens")).join(
-        totals.drop("n"), ["queue", "part"]).select("part", "place", "queue",
-                                                    (F.col("own") + F.col("before")).alias("start"))
+    # A queue of its own holds the tasks' documents in order, the shared one those due first.
+    ordered = placed.filter(F.col("queue") < len(top)).select(
+        "part", "place", "tokens", "queue", F.col("part").alias("step"), F.lit(0.0).alias("due"))
+    if lengths[-1]:
+        small = placed.filter(F.col("queue") == len(top)).drop("queue")
+        total = float(lengths.sum()) if weights else None
+        due = stage(_by_due_position(small, sums, weights or {}, total), f"{work}/shared")
+        ordered = ordered.union(due.select("part", "place", "tokens", F.lit(len(top)), "step", "due"))
+    starts = _with_start(ordered, "queue", "step", ["due", "part", "place"]).select(
+        "part", "place", "queue", "start")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         schedule = Schedule(lengths, shares, window)

@@ -80,6 +80,22 @@ def test_packing_round_trip(spark, documents, vocabulary, tmp_path):
     assert packing.pack(docs.limit(0), vocabulary, str(tmp_path)).count() == 0
 
 
+def test_small_sources_without_a_queue_are_interleaved(spark, vocabulary, tmp_path):
+    """Made-up documents of 100 sources, source by source; one of the small ones has twice the weight."""
+    rows = [(100 * s + i, "word " * (40 if s < 63 else 20), f"s{s:02}") for s in range(100) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").coalesce(2)
+    weights = {f"s{s:02}": 2.0 if s < 63 else 1.0 for s in range(100)}
+    for name, given in (("a", None), ("b", weights | {"s99": 2.0})):
+        pieces = packing.pack(docs, vocabulary, str(tmp_path / name), 1024, given).collect()
+        assert sum(p["length"] for p in pieces) == 63 * 40 * 41 + 37 * 40 * 21
+        middle, early = max(p["sequence_id"] for p in pieces) / 2, defaultdict(int)
+        for p in pieces:
+            early[p["doc_id"] // 100] += p["length"] * (p["sequence_id"] < middle)
+        for s in range(63, 100):
+            part = early[s] / (40 * 21)
+            assert part > 0.9 if given and s == 99 else 0.4 < part < 0.6, (s, part)
+
+
 def test_schedule_is_deficit_round_robin():
     lengths, shares = np.array([700, 150, 3, 147]), np.array([700.0, 150.0, 3.0, 147.0])
     served, taken = [np.zeros(4, int)], np.zeros(4, int)

@@ -56,13 +56,13 @@ def simhash(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id, fp`` per row of ``docs``; fp is the SimHash as a signed 64-bit number."""
+    """``doc_id, digest, fp`` per row of ``docs``: the text's hash and its SimHash, as signed 64-bit numbers."""
     @F.pandas_udf("bigint")
     def fingerprint(texts: pd.Series) -> pd.Series:
         values = np.fromiter((simhash(t, shingle) for t in texts), np.uint64, len(texts))
         return pd.Series(values.view(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fp"))
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), fingerprint("text").alias("fp"))
 
 
 def link_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +129,18 @@ def close_links(distinct: DataFrame, radius: int, work: str) -> DataFrame:
     return met.mapInPandas(compare, "a bigint, b bigint").distinct()
 
 
+def _grouped(docs: DataFrame, work: str, shingle: int, radius: int) -> DataFrame:
+    """The rows of :func:`fingerprints` with their ``component``, a fingerprint, and ``component_id``."""
+    marked = stage(fingerprints(docs, shingle), f"{work}/fingerprints")
+    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("least"))
+    links = close_links(distinct.select("fp"), radius, work)
+    parts = stage(connected_components(links, f"{work}/components"), f"{work}/parts")
+    named = distinct.join(parts, F.col("fp") == F.col("node"), "left").select(
+        "fp", "least", F.coalesce("component", "fp").alias("component"))
+    names = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    return marked.join(named.join(names, "component").select("fp", "component", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, work: str, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``doc_id, fp, component_id`` per row of ``docs``.
 
@@ -138,27 +150,20 @@ def near_duplicates(docs: DataFrame, work: str, shingle: int = 3, radius: int =
     like any other. Repeated rows each get a row; a null id never names a
     component unless all of it is null. Other columns are ignored.
     """
-    marked = stage(fingerprints(docs, shingle), f"{work}/fingerprints")
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    links = close_links(distinct.select("fp"), radius, work)
-    parts = stage(connected_components(links, f"{work}/components"), f"{work}/parts")
-    named = distinct.join(parts, F.col("fp") == F.col("node"), "left").select(
-        "fp", "least", F.coalesce("component", "fp").alias("component"))
-    names = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_fp = named.join(names, "component").select("fp", "component_id")
-    return marked.join(by_fp, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, work, shingle, radius).select("doc_id", "fp", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, work: str, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` without near copies: of each group, a row with the smallest id stays.
 
-    Of repeated rows with that id, one stays.
+    Of repeated rows with that id, one stays. Ids may be null or repeat in other groups.
     """
-    found = near_duplicates(docs, work, shingle, radius)
-    firsts = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(firsts.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")),
-                     "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    first = _grouped(docs, work, shingle, radius).groupBy("component").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("_id"), F.col("digest").alias("_of"))).alias("x"))
+    keyed = docs.withColumn("_digest", F.xxhash64("text"))
+    kept = keyed.join(first.select("x._id", "x._of"), F.col("doc_id").eqNullSafe(F.col("_id"))
+                      & (F.col("_digest") == F.col("_of")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

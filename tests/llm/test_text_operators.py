@@ -118,6 +118,15 @@ def test_simhash_groups(spark, docs, rows, tmp_path, empty):
     assert simhash.near_duplicates(empty, str(tmp_path)).count() == 0
 
 
+def test_one_document_of_every_group_stays_whatever_its_id(spark, tmp_path):
+    """Made-up texts without ids, or with an id that another text has too."""
+    rows = [(None, "red green blue"), (None, "seven old ships"), (5, "a quiet river"), (5, "paper and stone"),
+            (5, "paper and stone"), (6, "a quiet river")]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(made, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted(rows[:4], key=str)
+
+
 def test_tiles_link_a_dense_group_without_all_pairs():
     import numpy as np
     close = np.array([0, 1, 2, 3, 4, 8, 1 << 40], np.int64)

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -31,11 +31,10 @@ WINDOW = 2048
 MAX_QUEUES = 64
 END_OF_DOCUMENT = 1
 STEP_WINDOWS = 16_384
-WORD_CACHE = 300_000
-LONG_WORD = 1000
-# All ASCII characters but letters, digits and white space.
-MARKS = bytes(b for b in range(128) if not chr(b).isalnum() and not chr(b).isspace())
 STEP_ROWS = 256
+STEP_CHARS = 1 << 19
+WHITE_SPACE = re.compile(r"[ \t-\r]")
+LONG_PIECE = re.compile(r"[^ \t-\r]{500}")
 
 
 def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,85 +44,92 @@ def _steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[i:i + STEP_ROWS]
 
 
-class WordEncoder:
-    """Token ids of texts for a tokenizer that drops white space and ignores case.
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """For every code point: 0 white space, 1 letter, 2 number, 3 anything else."""
+    def kind(code: int) -> int:
+        char = chr(code)
+        # Python alone takes the four separators from U+001C on for white space.
+        if char.isspace() and not 28 <= code < 32:
+            return 0
+        return {"L": 1, "N": 2}.get(unicodedata.category(char)[0], 3)
+
+    return np.fromiter(map(kind, range(0x110000)), np.uint8, 0x110000)
+
 
-    Such a tokenizer encodes every word on its own, so words are encoded once
-    and remembered, up to a fixed number. New words made of letters are encoded
-    together from the vocabulary's ranks, all others by the tokenizer itself.
+def spaced(text: str) -> str:
+    """``text`` in lower case as its pieces, each with one space behind it.
+
+    Pieces are runs of letters, single numbers, runs of other marks, and a
+    few English endings with their apostrophe.
+    """
+    if not text.isascii():
+        # Every sigma gets the same lower case, wherever it stands.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
+    chars = np.frombuffer((text.lower() + "\n\n\n").encode("utf-32-le", "surrogatepass"), "<u4")
+    kinds = _kinds()[chars]
+    ends = (kinds[:-1] != kinds[1:]) | (kinds[:-1] == 2)
+    quotes = np.flatnonzero(chars[:-3] == ord("'"))
+    quotes = quotes[(quotes == 0) | (kinds[quotes - 1] != 3)]
+    if len(quotes):
+        first, second = chars[quotes + 1], chars[quotes + 2]
+        for ending in ("s", "t", "m", "d", "re", "ve", "ll"):
+            own = first == ord(ending[0])
+            if len(ending) == 2:
+                own &= second == ord(ending[1])
+            ends[quotes[own]] = False
+            ends[quotes[own] + len(ending)] = True
+    keep = kinds[:-1] != 0
+    ends &= keep
+    behind = np.cumsum(keep.astype(np.int64) + ends)
+    out = np.full(int(behind[-1]), ord(" "), "<u4")
+    out[(behind - 1 - ends)[keep]] = chars[:-1][keep]
+    return out.tobytes().decode("utf-32-le", "surrogatepass")
+
+
+class Encoder:
+    """Token ids of texts for a byte-pair tokenizer that drops white space and ignores case.
+
+    Pieces of text (:func:`spaced`) are encoded by the vocabulary's ranks, which
+    takes equally long for words seen before and new ones and keeps nothing in memory. Texts
+    that hold special tokens or an extremely long piece are left to the tokenizer itself.
     """
 
     def __init__(self, tokenizer_file: str):
+        import tiktoken
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
-        self._load_ranks(json.loads(self.tokenizer.to_str())["model"])
-
-    def _load_ranks(self, model: dict) -> None:
-        """Prepare the vocabulary for encoding many words at once.
-
-        Byte-pair encoding merges by rank, which here is the id. A space stands for the
-        end of a word: it joins the last letter before anything else merges.
-        """
-        import tiktoken
+        settings = json.loads(self.tokenizer.to_str())
+        self.special = [t["content"] for t in settings["added_tokens"]]
         # Byte-level vocabularies write printable bytes as themselves, the rest from U+0100 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = sorted(set(range(256)).difference(printable))
         byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(other)}
-        suffix, ranks = model["end_of_word_suffix"], {}
-        self.ends_word = np.zeros(len(model["vocab"]), bool)
-        for token, number in model["vocab"].items():
-            ends = token.endswith(suffix)
-            self.ends_word[number] = ends
-            ranks[bytes(byte[c] for c in token.removesuffix(suffix)) + b" " * ends] = number
-        self.ranks = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
-
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """The ids of each of ``words``, which are lower-case letters only."""
-        ids = self.ranks.encode_to_numpy(" ".join(words) + " ").astype("<u4")
-        raw, edges = ids.tobytes(), [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
-        return [raw[i:j] for i, j in zip(edges, edges[1:])]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words. Punctuation behind letters has tokens of its own and is learned once."""
-        known = self.known
-        core = {word: word.rstrip(MARKS) for word in words}
-        cores = list(set(core.values()))
-        joined = b" ".join(cores).decode()
-        # Not every letter is in normal form, and a sigma's lower case depends on its place.
-        usual = "\u03a3" not in joined and unicodedata.is_normalized("NFC", joined)
-        letters = {c: lower for c, lower in zip(cores, joined.lower().split(" "))
-                   if lower.isalpha() and len(c) <= LONG_WORD and (usual or c.isascii())}
-        new = [c for c in letters if c not in known]
-        if new:
-            known.update(zip(new, self._encode_letters([letters[c] for c in new])))
-        tails = {word: word[len(c):] for word, c in core.items() if c in letters and c != word}
-        other = list((set(tails.values()) | {w for w, c in core.items() if c not in letters}).difference(known))
-        single = self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, single))
-        for word, tail in tails.items():
-            known[word] = known[core[word]] + known[tail]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        # Special tokens are written in lower case and found before case is dropped.
-        raw = [text.encode() for text in texts]
-        words = [(r if b"<|" in r else r.lower()).split() for r in raw]
-        known = self.known
-        new = set().union(*(set(own).difference(known) for own in words))
-        if new:
-            if len(known) + len(new) > WORD_CACHE:
-                # The words met first are the frequent ones.
-                known = self.known = dict(islice(known.items(), WORD_CACHE // 3))
-                new = set().union(*words).difference(known)
-            self._learn(new)
-        return [b"".join(map(known.__getitem__, own)) for own in words]
+        # Pairs merge by rank, which here is the id. The space behind a piece stands for its
+        # end: it joins the last byte before anything else merges.
+        suffix, ranks = settings["model"]["end_of_word_suffix"], {}
+        for token, number in settings["model"]["vocab"].items():
+            ranks[bytes(byte[c] for c in token.removesuffix(suffix)) + b" " * token.endswith(suffix)] = number
+        self.ranks = tiktoken.Encoding("pieces", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        if any(token in text for token in self.special) or LONG_PIECE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # White space always ends a piece, so long texts are encoded in steps.
+        out, at = [], 0
+        while at < len(text):
+            space = WHITE_SPACE.search(text, at + STEP_CHARS)
+            end = space.end() if space else len(text)
+            out.append(self.ranks.encode_to_numpy(spaced(text[at:end])).astype("<u4").tobytes())
+            at = end
+        return b"".join(out)
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    """Kept for the life of a worker process, which serves many tasks."""
-    return WordEncoder(tokenizer_file)
+def _encoder(tokenizer_file: str) -> Encoder:
+    """Kept while a worker process tokenizes, which may be many tasks."""
+    return Encoder(tokenizer_file)
 
 
 def served(tokens: np.ndarray, lengths: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -183,6 +189,7 @@ class Schedule:
             keep = size > 0
             yield tuple(column[keep] for column in (doc, begin - start[doc], size, number, offset))
 
+
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, source, part, place, tokens, ids`` per row of ``docs``.
 
@@ -191,12 +198,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ``place`` the row in it. Null texts count as empty.
     """
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task runs per core already
         encoder, place = _encoder(tokenizer_file), 0
         part = TaskContext.get().partitionId()
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in _steps(batches):
-            out = [ids + end for ids in encoder.encode([text or "" for text in batch["text"]])]
+            out = [encoder.encode(text or "") + end for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "source": batch["source"], "part": part,
                                 "place": range(place, place + len(out)),
                                 "tokens": [len(x) // 4 for x in out], "ids": out})
@@ -279,6 +286,7 @@ def pack(docs: DataFrame, tokenizer_file: str, work: str, window: int = WINDOW,
         "part", "place", "queue", "start")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _encoder.cache_clear()  # a worker process may have kept it from tokenizing
         schedule = Schedule(lengths, shares, window)
         for batch in _steps(batches):
             ids, own_id, own_tokens = (batch[c].array for c in ("ids", "doc_id", "tokens"))

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.llm.subwords import Scorer, SubwordModel, codes
+from profileflow.llm.text import random_piece
 
 UNDETERMINED = "und"
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 1000
 SAMPLE_CHARS = 20_000
 
 
@@ -50,15 +51,17 @@ def held_out(doc_id: Column) -> Column:
 
 def train(labelled: DataFrame, epochs: int = 5, piece: int = 200, rejected: float = 0.001,
           seed: int = 1) -> LanguageModel:
-    """Fit a model on ``text, lang`` rows, of which about ``SAMPLE_ROWS`` are used.
+    """Fit a model on ``text, lang`` rows, of which about ``SAMPLE_ROWS`` per language are used.
 
-    The rows are a random sample, cut to ``SAMPLE_CHARS`` characters; every epoch learns from another piece of each. A fifth is
+    The rows are a random sample, so that rare languages are learned too. Of a long text a random piece of
+    ``SAMPLE_CHARS`` characters is used; every epoch learns from another piece of that. A fifth is
     kept for calibration: ``rejected`` is the share of it that falls below the
     threshold. Without any labelled row every text is undetermined.
     """
     known = labelled.filter("text is not null and lang is not null")
-    share = min(1.0, SAMPLE_ROWS / max(1, known.count()))
-    rows = known.sample(share, seed).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "lang").toPandas()
+    shares = {r["lang"]: min(1.0, SAMPLE_ROWS / r["count"]) for r in known.groupBy("lang").count().collect()}
+    rows = known.sampleBy("lang", shares, seed).select(
+        random_piece(F.col("text"), SAMPLE_CHARS).alias("text"), "lang").toPandas()
     rows = rows[rows["text"].map(lambda t: any(map(str.isalpha, t))).astype(bool)]
     languages = sorted(rows["lang"].unique())
     if not languages:
@@ -106,8 +109,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted language of every document, learned from three quarters of the labels."""
+    """Predicted language of every document, learned from three quarters of the labels, and whether to reject it."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = train(docs.filter(~held_out(F.col("doc_id"))))
     return identify(docs.select("doc_id", "text"), model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+        F.col("lang_rejected").alias("rejected"))

@@ -57,3 +57,9 @@ def window_hashes(tokens: Column, width: int) -> Column:
     return F.when(last >= 0, F.transform(
         F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice(tokens, i, width)))
     ).otherwise(F.array().cast("array<bigint>"))
+
+
+def random_piece(text: Column, chars: int) -> Column:
+    """A piece of ``chars`` characters from anywhere in ``text``, the same one each time; all of a shorter text."""
+    spare = F.length(text) - F.lit(chars)
+    return F.when(spare > 0, F.substring(text, F.pmod(F.xxhash64(text), spare).cast("int") + 1, F.lit(chars))).otherwise(text)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from profileflow.llm.language import held_out
 from profileflow.llm.subwords import Scorer, SubwordModel, codes
+from profileflow.llm.text import random_piece
 
 WINDOW = 64
 THRESHOLD = 0.3
@@ -53,17 +54,21 @@ def _calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> t
     return float(max(w[0], 1e-3)), float(w[1])
 
 
-def train(labelled: DataFrame, seed: int = 1) -> ToxicityModel:
-    """Fit a model on ``text, toxic`` rows, of which about ``SAMPLE_ROWS`` per label are used.
+def train(docs: DataFrame, labels: DataFrame, seed: int = 1) -> ToxicityModel:
+    """Fit a model on ``doc_id, text`` rows, ``doc_id, toxic`` labels, of which about ``SAMPLE_ROWS`` per label are used.
 
-    The rows are a random sample, cut to ``SAMPLE_CHARS`` characters. Unless both labels occur, every score is 0.
+    The labels are sampled at random before the texts are read. Of a clean text of over ``SAMPLE_CHARS``
+    characters a random piece is used. A toxic one is left out, as its insult may be anywhere in it.
+    Unless both labels occur, every score is 0.
     """
-    known = labelled.filter("text is not null and toxic in (0, 1)")
+    known = labels.filter("toxic in (0, 1)")
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    rows = known.sampleBy("toxic", {v: min(1.0, SAMPLE_ROWS / n) for v, n in counts.items()}, seed).select(
-        F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), "toxic").toPandas()
+    sample = known.sampleBy("toxic", {v: min(1.0, SAMPLE_ROWS / n) for v, n in counts.items()}, seed)
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id")
+    rows = texts.filter((F.col("toxic") == 0) & F.col("text").isNotNull() | (F.length("text") <= SAMPLE_CHARS)).select(
+        random_piece(F.col("text"), SAMPLE_CHARS).alias("text"), "toxic").toPandas()
     rows = rows.sort_values("toxic", kind="stable", ignore_index=True)
-    return fit(rows, counts) if len(counts) == 2 else ToxicityModel(None)
+    return fit(rows, counts) if rows["toxic"].nunique() == 2 else ToxicityModel(None)
 
 
 def fit(rows: pd.DataFrame, n: dict[int, int], epochs: int = 6, seed: int = 1) -> ToxicityModel:
@@ -102,7 +107,10 @@ def fit(rows: pd.DataFrame, n: dict[int, int], epochs: int = 6, seed: int = 1) -
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity`` from 0 to 1; whole texts are scored, null counts as empty."""
+    """``docs`` with ``toxicity`` from 0 to 1, added or replaced; whole texts are scored, null counts as empty.
+
+    Rows are scored one by one, so equal texts have equal scores.
+    """
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(t) for t in texts], dtype="float64")
@@ -114,7 +122,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labelled ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = train(docs.join(labels, "doc_id").filter(~held_out(F.col("doc_id"))))
+    model = train(docs, labels.filter(~held_out(F.col("doc_id"))))
     return score_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))

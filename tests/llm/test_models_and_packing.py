@@ -27,6 +27,12 @@ def test_language_of_held_out_documents(spark, documents):
     got = language.identify(odd, model).collect()
     assert [r["lang_pred"] for r in got[:3]] == ["und"] * 3 and all(r["lang_rejected"] for r in got[:3])
     assert got[3]["lang_pred"] == "en"
+    # A language with a handful of rows among thousands is learned all the same (made-up words).
+    rare = spark.createDataFrame([("zuqu xoqo zaqax " * 30, "rare")] * 6, "text string, lang string")
+    common = documents.select("text", "lang")
+    for _ in range(3):
+        common = common.union(common)
+    assert language.train(common.union(rare)).predict("xoqo zuqu zaqax zuqu")[0] == "rare"
     untrained = language.train(documents.limit(0))
     assert untrained.predict("some text") == ("und", 0.0)
 
@@ -37,13 +43,20 @@ def test_toxicity_finds_one_insult_and_its_misspelling(spark):
     words = ["river", "stone", "green", "walk", "letter", "cloud", "seven", "paper", "bright", "quiet"]
     text = lambda insult: " ".join(rnd.choices(words, k=60) + insult + rnd.choices(words, k=rnd.randint(5, 300)))
     rows = [(text(["grumblefrog"] if i % 4 == 0 else []), int(i % 4 == 0)) for i in range(800)]
-    model = toxicity.train(spark.createDataFrame([*rows, (None, 1), ("x", None)], "text string, toxic int"))
+    # A toxic text too long to learn from, as nothing tells where its insult is.
+    rows += [(None, 1), ("x", None), ("river " * 9000, 1), ("stone " * 9000, 0)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate([*rows, ("", 1)])], "doc_id bigint, toxic int")
+    model = toxicity.train(docs, labels)
     fresh = [(text(["grumblefrog"]), 1) for _ in range(50)] + [(text([]), 0) for _ in range(50)]
     right = [(model.score(t) >= toxicity.THRESHOLD) == bool(y) for t, y in fresh]
     assert np.mean(right) > 0.95
     assert model.score(text(["grumbelfrog"])) > model.score(text([]))
     got = toxicity.score_toxicity(spark.createDataFrame([(None,), ("",)], "text string"), model).collect()
     assert all(0 <= r["toxicity"] < 0.3 for r in got)
+    assert model.score("river " * 200_000 + "grumblefrog") >= toxicity.THRESHOLD > model.score("river " * 200_000)
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+    assert toxicity.train(docs, labels.limit(0)).score("grumblefrog") == 0.0
 
 
 @pytest.fixture(scope="module")
@@ -122,8 +135,9 @@ def test_audit_finds_planted_faults(spark, tmp_path):
     assert warc.audit(none, none, str(tmp_path / "c")).count() == 0
 
 
-def test_words_encode_as_the_tokenizer_does(vocabulary):
-    encoder = packing.WordEncoder(vocabulary)
+def test_texts_encode_as_the_tokenizer_does(vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "STEP_CHARS", 20)
+    encoder = packing.Encoder(vocabulary)
     rnd = random.Random(4)
     letters = "abcdefghijklmnopqrstuvwxyz" * 3 + "AZéÉèñöÜßяσςΣİ字Å가"
     words = ["".join(rnd.choices(letters, k=rnd.randint(1, 14))) + rnd.choice(["", "", ".", ",", "!!.", "'s", "«.", "7)"])
@@ -131,7 +145,7 @@ def test_words_encode_as_the_tokenizer_does(vocabulary):
     words += ["a" * 3000, "ha" * 30, "don't", "<|endoftext", "<|endoftext|>", "<|ENDOFTEXT|>", "ét", "\x00", "a\xa0b"]
     texts = [" ".join(words[i:i + 7]) for i in range(0, len(words), 7)]
     want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == want
+    assert [np.frombuffer(encoder.encode(text), "<u4").tolist() for text in texts] == want
 
 
 def test_windows_follow_the_queue_served_next():

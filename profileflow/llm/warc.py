@@ -4,7 +4,8 @@ Two replicas of an archive should hold the same records at the same offsets. Eac
 replica's records are hashed, the hashes of neighbouring offset ranges are
 combined into a tree, and only the roots are compared at first. The audit then descends into
 the branches that differ, so the records themselves are compared only in
-the few ranges that hold a fault.
+the ranges that hold a fault or lie behind a change of length. There they are matched by
+their id, so records that merely moved are no faults.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from profileflow.session import stage
 
+ARCHIVE_BYTES = 1 << 28
 RANGE_BYTES = 1 << 16
 FANOUT = 16
 
@@ -28,25 +30,23 @@ def warc_record(record_id: Column, uri: Column, payload: Column) -> Column:
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
 
 
-def place_records(pages: DataFrame, archives: int) -> DataFrame:
-    """``archive, offset, record_id, record`` for ``page_id, url, html`` rows.
+def archive_count(pages: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> int:
+    """How many archives of about ``archive_bytes`` the ``html`` of all pages fills."""
+    return 1 + (pages.agg(F.sum(F.octet_length("html").cast("bigint"))).first()[0] or 0) // archive_bytes
 
-    Pages are dealt over ``archives`` files by a hash and lie there in the order of
-    their id; repeated rows are records of their own.
-    """
-    file = F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)).cast("int")
-    order = Window.partitionBy("archive").orderBy("record_id", F.xxhash64("record")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    records = pages.select(file.alias("archive"), F.col("page_id").alias("record_id"),
-                           warc_record(F.col("page_id"), F.col("url"), F.col("html")).alias("record"))
-    size = F.octet_length("record").cast("bigint")
-    return records.select("archive", (F.sum(size).over(order) - size).alias("offset"), "record_id", "record")
 
+def place_records(records: DataFrame, archives: int) -> DataFrame:
+    """``archive, offset, record_id, length, hash`` for ``record_id, record`` rows: what the audit needs.
 
-def record_hashes(records: DataFrame) -> DataFrame:
-    """``archive, offset, record_id, length, hash``: what the audit needs of each record."""
-    return records.select("archive", "offset", "record_id", F.octet_length("record").cast("bigint").alias("length"),
-                          F.sha2("record", 256).alias("hash"))
+    Records are dealt over ``archives`` files by a hash of their id and lie there in the order of
+    their id, null first. Repeated rows are records of their own.
+    """
+    hashed = records.select(F.pmod(F.xxhash64("record_id"), F.lit(archives)).cast("int").alias("archive"), "record_id",
+                            F.octet_length("record").cast("bigint").alias("length"), F.sha2("record", 256).alias("hash"))
+    order = Window.partitionBy("archive").orderBy("record_id", "hash").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return hashed.select("archive", (F.sum("length").over(order) - F.col("length")).alias("offset"),
+                         "record_id", "length", "hash")
 
 
 def merkle_levels(hashes: DataFrame, work: str) -> list[DataFrame]:
@@ -73,14 +73,33 @@ def _differing(a: DataFrame, b: DataFrame) -> DataFrame:
         "archive", "node")
 
 
+def _faults(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Records of two replicas that are not in both, matched by id; equal ids are paired in order."""
+    def numbered(records: DataFrame, keys: list[str], side: str) -> DataFrame:
+        nth = F.row_number().over(Window.partitionBy("archive", *keys).orderBy("offset"))
+        return records.withColumn("nth", nth).withColumn("side", F.lit(side))
+
+    # Equal records of both sides cancel out.
+    both = numbered(first, ["record_id", "hash"], "a").union(numbered(second, ["record_id", "hash"], "b"))
+    alone = both.groupBy("archive", "record_id", "hash", "nth").agg(
+        F.count("*").alias("n"), F.min("side").alias("side"), F.min("offset").alias("offset")).filter("n = 1")
+    pair = F.row_number().over(Window.partitionBy("archive", "record_id", "side").orderBy("offset"))
+    fault = F.when(F.count("*") == 2, "changed").when(F.min("side") == "a", "missing").otherwise("extra")
+    return alone.withColumn("pair", pair).groupBy("archive", "record_id", "pair").agg(
+        F.min_by("offset", "side").alias("offset"), fault.alias("fault")).select(
+        "archive", "offset", "record_id", "fault")
+
+
 def audit(first: DataFrame, second: DataFrame, work: str) -> DataFrame:
     """The records in which two replicas differ: ``archive, offset, record_id, fault``.
 
+    ``offset`` is that in the first replica, if it has the record.
+
     Both inputs have the columns of :func:`place_records`. ``fault`` is
     ``changed``, ``missing`` (only in the first replica) or ``extra`` (only in the second).
     Equal replicas, and two empty ones, give no rows.
     """
-    hashes = [stage(record_hashes(r), f"{work}/{name}/records") for r, name in ((first, "a"), (second, "b"))]
+    hashes = [stage(r, f"{work}/{name}/records") for r, name in ((first, "a"), (second, "b"))]
     trees = [merkle_levels(h, f"{work}/{name}") for h, name in zip(hashes, "ab")]
     height = min(map(len, trees))
     # Trees of different height are compared from the lower one's root on.
@@ -92,9 +111,5 @@ def audit(first: DataFrame, second: DataFrame, work: str) -> DataFrame:
                   for t in trees]
         suspect = stage(_differing(*within), f"{work}/suspect={level}")
     ranges = suspect.select(F.col("archive").alias("_archive"), F.col("node").alias("_node"))
-    a, b = (h.join(ranges, (F.col("archive") == F.col("_archive"))
-                   & (F.floor(F.col("offset") / RANGE_BYTES) == F.col("_node")), "left_semi") for h in hashes)
-    b = b.select("archive", "offset", F.col("record_id").alias("_id"), F.col("hash").alias("_hash"))
-    fault = F.when(F.col("_hash").isNull(), "missing").when(F.col("hash").isNull(), "extra").otherwise("changed")
-    return a.join(b, ["archive", "offset"], "full").filter(~F.col("hash").eqNullSafe(F.col("_hash"))).select(
-        "archive", "offset", F.coalesce("record_id", "_id").alias("record_id"), fault.alias("fault"))
+    return _faults(*(h.join(ranges, (F.col("archive") == F.col("_archive"))
+                            & (F.floor(F.col("offset") / RANGE_BYTES) == F.col("_node")), "left_semi") for h in hashes))

@@ -120,19 +120,22 @@ def test_schedule_is_deficit_round_robin():
 
 
 def test_audit_finds_planted_faults(spark, tmp_path):
-    """Pages are made up; some records of the second replica are damaged on purpose."""
-    pages = spark.createDataFrame([(i, f"http://h/{i}", None if i == 5 else "é" * (i % 700)) for i in range(3000)]
-                                  + [(7, "http://h/7", "é" * 7)], "page_id bigint, url string, html string")
-    first = warc.place_records(pages, 3).persist()
-    second = first.filter("record_id <> 11").withColumn("record", F.when(
-        F.col("record_id") == 1234, F.concat(F.expr("left(record, length(record) - 5)"), F.lit("#\r\n\r\n"))).otherwise(
-        F.col("record")))
-    extra = first.filter("record_id = 12").withColumn("offset", F.col("offset") + 1)
-    got = warc.audit(first, second.union(extra), str(tmp_path / "a")).collect()
-    assert sorted((r["record_id"], r["fault"]) for r in got) == [(11, "missing"), (12, "extra"), (1234, "changed")]
-    assert warc.audit(first, first, str(tmp_path / "b")).count() == 0
+    """Against a full comparison. Records are made up; the second replica is written from damaged ones."""
+    records = [(i, "é" * (i % 700)) for i in range(3000)]
+    records += [(7, "é" * 7), (8, "other"), (None, "no id"), (None, None), (9, "x" * 300_000)]
+    changed = {1234: "changed", 2000: "longer " * 90}
+    replica = [(i, changed.get(i, t)) for i, t in records if i not in (11, 2500)] + [(5000, "extra"), (12, "é" * 12)]
+    place = lambda rows: warc.place_records(spark.createDataFrame(rows, "record_id bigint, page string").select(
+        "record_id", warc.warc_record(F.col("record_id"), F.lit(None), F.col("page")).alias("record")), 3)
+    first, second = place(records), place(replica)
+    faults = lambda a, b, name: sorted((r["record_id"], r["fault"]) for r in warc.audit(a, b, str(tmp_path / name)).collect())
+    assert faults(first, second, "a") == [(11, "missing"), (12, "extra"), (1234, "changed"), (2000, "changed"),
+                                          (2500, "missing"), (5000, "extra")]
+    one_less = place(records[:11] + records[12:])
+    assert faults(first, one_less, "b") == [(11, "missing")]
+    assert faults(first, first, "c") == []
     none = first.limit(0)
-    assert warc.audit(none, none, str(tmp_path / "c")).count() == 0
+    assert faults(none, none, "d") == []
 
 
 def test_texts_encode_as_the_tokenizer_does(vocabulary, monkeypatch):

@@ -38,14 +38,14 @@ def split_responses(responses: DataFrame, work: str) -> tuple[DataFrame, DataFra
     return accepted, quarantine
 
 
-def hourly_fetch_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_fetch_publish(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Validate and flatten landed bodies, publish each profile, write the dump.
 
     Accepted profiles are published as unkeyed JSON messages to a folder
     standing in for the topic and written as the run's JSON dump (replacing
     the previous one); rejected bodies are quarantined with their reason.
     """
-    work = run_folder(spark, "hourly_fetch_publish")
+    work = work or run_folder(spark, "hourly_fetch_publish")
     accepted, quarantine = split_responses(_responses(spark, data_dir), work)
     quarantine.write.mode("overwrite").parquet(work + "/quarantine")
     publish_to_folder(to_messages(accepted, FLAT_FIELDS, DEFAULT_TOPIC), work + "/topic")
@@ -101,10 +101,10 @@ def stream_api_to_users(spark: SparkSession, responses_path: str, table: UsersTa
     return sink
 
 
-def api_to_users_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_to_users_end_to_end(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Landed API bodies into a users table seeded from the export, as one incremental job."""
     use_utc(spark)
-    work = run_folder(spark, "api_to_users_end_to_end")
+    work = work or run_folder(spark, "api_to_users_end_to_end")
     table = UsersTable(spark, work + "/users")
     table.ensure(seed=read_table(spark, data_dir, "users"))
     stream_api_to_users(spark, table_path(data_dir, "api_responses"), table, work)

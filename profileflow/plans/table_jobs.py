@@ -16,13 +16,13 @@ from profileflow.sources.users import typed_users
 from profileflow.streaming.topic_to_users import ARRIVAL, message_candidates
 
 
-def users_table_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_table_ensure(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Create the users table from the landed export if absent; return its stored rows.
 
     The table records its key and widths for later writers; an existing
     table and its rows are left untouched, so running twice changes nothing.
     """
-    work = run_folder(spark, "users_table_ensure")
+    work = work or run_folder(spark, "users_table_ensure")
     table = UsersTable(spark, work + "/users")
     table.ensure(seed=read_table(spark, data_dir, "users"))
     table.ensure(seed=read_table(spark, data_dir, "users"))
@@ -38,10 +38,10 @@ def merge_latest(messages: DataFrame, table: UsersTable, work: str) -> None:
     table.upsert(table.spark.read.parquet(work + "/latest"), work + "/staging")
 
 
-def users_merge_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_merge_latest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Upsert the topic into users so each id holds its most recent valid profile."""
     use_utc(spark)
-    work = run_folder(spark, "users_merge_latest")
+    work = work or run_folder(spark, "users_merge_latest")
     table = UsersTable(spark, work + "/users")
     table.ensure(seed=read_table(spark, data_dir, "users"))
     merge_latest(read_table(spark, data_dir, "topic_messages"), table, work)
@@ -59,10 +59,10 @@ def export_json(users: DataFrame, folder: str) -> None:
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
 
 
-def users_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_export_json(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Export users as JSON Lines and return the export read back."""
     use_utc(spark)
-    folder = run_folder(spark, "users_export_json") + "/export"
+    folder = (work or run_folder(spark, "users_export_json")) + "/export"
     export_json(read_table(spark, data_dir, "users"), folder)
     return spark.read.schema(STORED_SCHEMA).json(folder)
 

@@ -92,11 +92,40 @@ def stage(df: DataFrame, folder: str) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on its (Hadoop) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, files = _file_system(spark, path)
+    return files.exists(p)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True if a table was written to ``path`` to the end; a killed write leaves only parts."""
     return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what ``folder`` holds, in order."""
+    path, files = _file_system(spark, folder)
+    return sorted(status.getPath().getName() for status in files.listStatus(path))
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder``, which the calling job wrote itself in the same run."""
+    path, files = _file_system(spark, folder)
+    files.delete(path, True)
+
+
+def publish_folder(spark: SparkSession, written: str, target: str) -> None:
+    """Give the finished folder ``written`` its final name ``target``, which does not exist yet.
+
+    Readers see the whole folder or none where the file system renames atomically.
+    """
+    path, files = _file_system(spark, written)
+    goal, _ = _file_system(spark, target)
+    files.mkdirs(goal.getParent())
+    if not files.rename(path, goal):
+        raise OSError(f"{written} could not be renamed to {target}")

@@ -8,10 +8,12 @@ stands in for the topic and can be read back as a stream.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from profileflow.session import path_exists
+from profileflow.session import path_exists, remove_own, stage
 
 
 def encode_rows(columns: list[str]) -> Column:
@@ -30,7 +32,7 @@ def to_messages(profiles: DataFrame, columns: list[str], topic: str) -> DataFram
 def publish_to_folder(messages: DataFrame, folder: str, batch_id: int | None = None) -> None:
     """Append messages to a folder standing in for the topic.
 
-    Offsets continue behind the largest one in the folder, as a broker's
+    Offsets are dense and continue behind the largest one in the folder, as a broker's
     would. With a ``batch_id`` the messages form a batch of their own, and
     publishing the same batch again replaces it.
     """
@@ -40,10 +42,17 @@ def publish_to_folder(messages: DataFrame, folder: str, batch_id: int | None = N
         there = spark.read.schema("offset bigint, batch_id bigint").parquet(folder)
         other = F.lit(True) if batch_id is None else F.coalesce(F.col("batch_id") != batch_id, F.lit(True))
         start = there.filter(other).agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
-    out = messages.select(
+    # Tasks number their own messages; what the tasks before them wrote is added once all are written.
+    written = f"{folder}/_publishing-{uuid.uuid4().hex}"
+    staged = stage(messages.select("key", "value", "topic", F.monotonically_increasing_id().alias("_at")), written)
+    task = F.shiftright("_at", 33)
+    sizes = staged.groupBy(task.alias("_task")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = sizes.select("_task", (F.sum("_n").over(earlier) - F.col("_n") - F.col("_first") + start).alias("_shift"))
+    out = staged.join(F.broadcast(sizes), task == F.col("_task")).select(
         "key", "value", "topic",
         F.lit(0).alias("partition"),
-        (F.monotonically_increasing_id() + F.lit(start)).alias("offset"),
+        (F.col("_at") + F.col("_shift")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -51,6 +60,7 @@ def publish_to_folder(messages: DataFrame, folder: str, batch_id: int | None = N
         out.write.mode("append").parquet(folder)
     else:
         out.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    remove_own(spark, written)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

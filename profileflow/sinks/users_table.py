@@ -7,6 +7,11 @@ overwrite), so replacing a few rows never rewrites the whole table. A
 small spec beside the data records the key, the column widths and the
 bucket count. Parquet has no constraints, so appends and upserts check
 their rows against both and refuse them as a whole before writing.
+
+A writer may be killed at any point. A table gets its name only once it is
+complete. An upsert notes where its new buckets are staged before it
+touches the old ones, and the next writer finishes what the note is about.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -21,17 +26,17 @@ from pyspark.sql import types as T
 from profileflow.functions.profile import parse_iso_utc
 from profileflow.operators.keys import invalid_reason
 from profileflow.schemas import COLUMN_WIDTHS, STORED_COLUMNS, STORED_SCHEMA
-from profileflow.session import path_exists
+from profileflow.session import child_names, is_complete, path_exists, publish_folder, remove_own
 
 BUCKET = "id_bucket"
 SPEC_DIR = "_spec"
+UPSERTS_DIR = "_upserts"
 DEFAULT_BUCKETS = 16
 
 # Stored text form of registered_date for rows written here (lossless to microseconds).
 STORED_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
-
 def stored_text(rows: DataFrame) -> DataFrame:
     """The 11 stored columns as text; a timestamp registered_date becomes ISO text."""
     cols = []
@@ -78,22 +83,30 @@ class UsersTable:
     def ensure(self, seed: DataFrame | None = None) -> bool:
         """Create the table if absent, from ``seed`` rows or empty; True if created.
 
-        An existing table and its rows are left untouched; data at the path
-        that is no table of this kind is refused.
+        The seed is held to the table's rules like any other rows. An existing
+        table and its rows are left untouched, but for an upsert that was
+        cut short and is finished now; data at the path that is no table of this kind is refused.
         """
         if self.exists():
+            self.finish_upserts()
             return False
         if path_exists(self.spark, self.path):
             raise ValueError(f"{self.path} holds data but no table spec; it was left as it is")
+        if seed is not None:
+            self._check(seed)
         rows = seed if seed is not None else self.spark.createDataFrame([], STORED_SCHEMA)
-        (self._with_bucket(rows).write.mode("overwrite").partitionBy(BUCKET)
-         .parquet(self.path))
+        parent, name = self.path.rsplit("/", 1)
+        new = f"{parent}/_creating-{name}-{uuid.uuid4().hex}"
+        self._with_bucket(rows).write.partitionBy(BUCKET).parquet(new)
         spec = {"columns": STORED_COLUMNS, "key": "id", "widths": COLUMN_WIDTHS,
                 "n_buckets": self._n_buckets, "bucket_column": BUCKET}
-        self.spark.createDataFrame([(json.dumps(spec),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(self.spec_path)
+        self._write_text(json.dumps(spec), f"{new}/{SPEC_DIR}")
+        publish_folder(self.spark, new, self.path)
         return True
 
+    def _write_text(self, text: str, folder: str) -> None:
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(folder)
+
     # -- read -----------------------------------------------------------
     def read(self) -> DataFrame:
         """The 11 stored text columns."""
@@ -135,6 +148,7 @@ class UsersTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append new ids in one write; refused rows or a failed write leave the table as it was."""
+        self.finish_upserts()
         self._check(rows)
         known = self.ids_near(rows).join(rows.select("id"), "id", "left_semi").first()
         if known:
@@ -146,17 +160,41 @@ class UsersTable:
 
         Only the buckets holding an id of ``rows`` are rewritten. The new
         bucket contents are first written to a staging folder under
-        ``staging_root`` (a table cannot be overwritten while it is read).
+        ``staging_root`` (a table cannot be overwritten while it is read)
+        and stay there until the table holds them.
         """
+        self.finish_upserts()
         self._check(rows)
         new = self._with_bucket(rows)
-        schema = T.StructType(STORED_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
         # Only the touched buckets are read (partition pruning) and rewritten.
         old = self._read_buckets(self.buckets_of(rows))
         kept = old.join(new.select("id"), "id", "left_anti")
-        staging = f"{staging_root.rstrip('/')}/upsert-{uuid.uuid4().hex}"
+        name = f"upsert-{uuid.uuid4().hex}"
+        staging = f"{staging_root.rstrip('/')}/{name}"
         merged = kept.select(*STORED_COLUMNS, BUCKET).unionByName(new)
         merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.schema(schema).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        note = f"{self.path}/{UPSERTS_DIR}/{name}"
+        self._write_text(staging, f"{note}/begun")
+        self._replace_buckets(staging)
+        remove_own(self.spark, note)
+        remove_own(self.spark, staging)
+
+    def _replace_buckets(self, staging: str) -> None:
+        """Overwrite the buckets found in ``staging``; doing so again changes nothing."""
+        schema = T.StructType(STORED_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType())])
+        (self.spark.read.schema(schema).parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
+
+    def finish_upserts(self) -> None:
+        """Complete an upsert whose writer was killed while it replaced buckets.
+
+        Its note and staging folder are kept, marked as finished.
+        """
+        notes = f"{self.path}/{UPSERTS_DIR}"
+        if not path_exists(self.spark, notes):
+            return
+        for name in child_names(self.spark, notes):
+            begun, finished = f"{notes}/{name}/begun", f"{notes}/{name}/finished"
+            if is_complete(self.spark, begun) and not is_complete(self.spark, finished):
+                self._replace_buckets(self.spark.read.text(begun).first()[0])
+                self._write_text("", finished)

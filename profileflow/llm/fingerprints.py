@@ -112,6 +112,8 @@ def with_next(docs: DataFrame, key: str, columns: dict[str, Column], ranges: int
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness.
 
+    ``kept_in_edited`` estimates the share of the document's shingles that the edited version still has,
+    ``n_shingles`` how many different ones the document has.
     The edited version replaces the second half of a text by the beginning
     of the next document in descending id order.
     """
@@ -130,4 +132,6 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         as_text(F.col("sketch")).alias("fingerprint"),
         as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+        resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        containment(F.col("sketch"), F.col("edited_sketch")).alias("kept_in_edited"),
+        distinct_shingles(F.col("sketch")).alias("n_shingles"))

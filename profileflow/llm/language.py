@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.llm.subwords import Scorer, SubwordModel, codes
-from profileflow.llm.text import random_piece
+from profileflow.llm.text import random_piece, whole_row
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 1000
@@ -97,15 +97,25 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     undetermined, score 0 and are rejected, like those whose best
     probability is below the model's threshold.
     """
+    added = ("lang_pred", "lang_score", "lang_rejected")
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in added]
+    return _predicted(docs, model).select(*kept, *added)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without those whose language is rejected; all columns stay as they are."""
+    return _predicted(docs, model).filter(~F.col("lang_rejected")).select("row.*")
+
+
+def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Every row of ``docs`` as ``row``, and what the model says about its text."""
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
-    found = F.col("_language.lang")
-    return docs.withColumn("_language", predict("text")).withColumns({
-        "lang_pred": found, "lang_score": F.col("_language.score"),
-        "lang_rejected": (found == UNDETERMINED) | (F.col("_language.score") < model.threshold),
-    }).drop("_language")
+    return docs.select(whole_row(docs).alias("row"), predict("text").alias("found")).select(
+        "row", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("lang_score"),
+        ((F.col("found.lang") == UNDETERMINED) | (F.col("found.score") < model.threshold)).alias("lang_rejected"))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,15 +27,14 @@ class LineLimits:
     """When a line is boilerplate and when a document is depleted.
 
     A line is boilerplate if it stands in over ``min_documents`` different
-    documents of its host. On a host of at most ``small_host`` documents it
-    must also stand in over ``max_share`` of them. A document is depleted if
-    boilerplate held over ``max_removed`` of its words.
+    documents of its host. The more documents a host has, the more of them share a line by
+    chance: beyond ``host_documents`` the limit grows with the fourth root of their number.
+    A document is depleted if boilerplate held over ``max_removed`` of its words.
     """
 
     min_documents: int = 20
-    max_share: float = 0.05
+    host_documents: int = 400
     max_removed: float = 0.7
-    small_host: int = 400
 
 
 def _lines(text: Column) -> Column:
@@ -101,8 +100,8 @@ def boilerplate_lines(lines: DataFrame, limits: LineLimits = LineLimits()) -> Da
              .groupBy("host").agg(F.count("*").alias("n_host")))
     above = per_line.filter(F.col("n") > limits.min_documents).alias("l").join(
         hosts.alias("h"), F.col("l.host").eqNullSafe(F.col("h.host")))
-    return above.filter((F.col("n_host") > limits.small_host) | (
-        F.col("n") > limits.max_share * F.col("n_host"))).select("l.host", "l.line")
+    grown = F.pow(F.greatest(F.lit(1.0), F.col("n_host") / limits.host_documents), 0.25)
+    return above.filter(F.col("n") > limits.min_documents * grown).select("l.host", "l.line")
 
 
 def judge_documents(docs: DataFrame, work: str, limits: LineLimits = LineLimits(),

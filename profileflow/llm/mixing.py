@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profileflow.llm.text import WHITE_SPACE, count_words, let
+from profileflow.llm.text import WHITE_SPACE, count_words, let, whole_row
 from profileflow.session import run_folder, stage
 
 ORDER_BUCKETS = 4096
@@ -192,22 +192,22 @@ def mixed_documents(docs: DataFrame, work: str, plan: MixPlan = MixPlan()) -> Da
     them. ``n_chars``, where present, follows the new text. Documents that
     the mix leaves out, and those without words, are gone.
     """
-    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work}/numbered")
-    _, pieces = mix(numbered, work, plan, F.col("_row"))
+    numbered = stage(docs.select(whole_row(docs).alias("given"), F.monotonically_increasing_id().alias("_row")),
+                     f"{work}/numbered")
+    _, pieces = mix(numbered.select("_row", "given.doc_id", "given.source", "given.text"), work, plan, F.col("_row"))
     each = pieces.select("row", "begin", "words", F.explode(
         F.sequence(F.lit(1), F.col("times").cast("int"))).alias("pass"))
     taken = each.groupBy(F.col("row").alias("_taken_row"), "pass").agg(
         F.sum("words").alias("_taken"),
         F.sort_array(F.collect_list(F.struct("begin", "words"))).alias("_pieces")).drop("pass")
     # A word with the white space behind it.
-    spaced = F.split(F.ltrim(F.col("text"), F.lit(WHITE_SPACE)), r"(?<=[ \t-\r])(?=[^ \t-\r])")
-    part = let(spaced, lambda w: F.when(F.size(w) == F.col("_taken"), F.col("text")).otherwise(
+    spaced = F.split(F.ltrim(F.col("given.text"), F.lit(WHITE_SPACE)), r"(?<=[ \t-\r])(?=[^ \t-\r])")
+    part = let(spaced, lambda w: F.when(F.size(w) == F.col("_taken"), F.col("given.text")).otherwise(
         F.array_join(F.flatten(F.transform("_pieces", lambda p: F.slice(
             w, (p["begin"] + 1).cast("int"), p["words"].cast("int")))), "")))
-    out = numbered.join(taken, F.col("_row") == F.col("_taken_row")).withColumn("text", part)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast("bigint"))
-    return out.select(*docs.columns)
+    out = numbered.join(taken, F.col("_row") == F.col("_taken_row")).select("given", part.alias("part"))
+    new = {"text": F.col("part"), "n_chars": F.length("part").cast("bigint")}
+    return out.select(*[new.get(c, F.col("given").getField(c)).alias(c) for c in docs.columns])
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

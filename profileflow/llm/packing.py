@@ -209,8 +209,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                                 "tokens": [len(x) // 4 for x in out], "ids": out})
             place += len(out)
 
-    return docs.select("doc_id", "source", "text").mapInPandas(
-        encode, "doc_id bigint, source string, part int, place bigint, tokens bigint, ids binary")
+    # Ids pass as text, since pandas would round large numbers beside a null.
+    return docs.select(F.col("doc_id").cast("string"), "source", "text").mapInPandas(
+        encode, "doc_id string, source string, part int, place bigint, tokens bigint, ids binary")
 
 
 def _with_start(rows: DataFrame, queue: str, step: str, order: list[str]) -> DataFrame:
@@ -255,7 +256,7 @@ def pack(docs: DataFrame, tokenizer_file: str, work: str, window: int = WINDOW,
     proportions by source; by default those of the corpus, so all queues end
     together. The ``MAX_QUEUES - 1`` largest sources have a queue each. The
     rest share one, in which whole documents follow each other as their own
-    sources' queues would serve them; it keeps its share until all of them end. Repeated rows are packed each; an empty table gives none.
+    sources' queues would serve them; it keeps its share until all of them end. Repeated rows and null ids are packed like any others; an empty table gives none.
     """
     spark = docs.sparkSession
     encoded = stage(tokenize(docs, tokenizer_file), f"{work}/tokens")
@@ -299,8 +300,8 @@ def pack(docs: DataFrame, tokenizer_file: str, work: str, window: int = WINDOW,
 
     return encoded.join(starts, ["part", "place"]).select(
         "doc_id", "tokens", "ids", "queue", "start").mapInPandas(
-        cut, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-             "sequence_id bigint, offset bigint")
+        cut, "doc_id string, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+             "sequence_id bigint, offset bigint").withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profileflow.llm.text import whole_row
 from profileflow.session import run_folder, stage
 
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -27,7 +28,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_DIGITS = re.compile(r"[0-9]{2,}")
+_DIGITS = re.compile(r"[0-9]+")
 _IDENTIFIER = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_-")
 
 
@@ -130,9 +131,11 @@ def _examine(docs: DataFrame, rules: PatternRules) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "digest": batch["digest"],
                                 "known": known, "seen": seen})
 
-    return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInPandas(
-        examine, "doc_id bigint, digest bigint, known array<struct<start:bigint,kind:int,end:bigint>>, "
-                 "seen array<struct<pattern:string,value:string,seed:boolean,start:bigint,end:bigint>>")
+    # Ids pass as text, since pandas would round large numbers beside a null.
+    return docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("digest"), "text").mapInPandas(
+        examine, "doc_id string, digest bigint, known array<struct<start:bigint,kind:int,end:bigint>>, "
+                 "seen array<struct<pattern:string,value:string,seed:boolean,start:bigint,end:bigint>>").withColumn(
+        "doc_id", F.col("doc_id").cast("bigint"))
 
 
 def trusted_patterns(seen: DataFrame, work: str, rules: PatternRules = PatternRules()) -> DataFrame:
@@ -175,7 +178,7 @@ def find_personal_data(docs: DataFrame, work: str, rules: PatternRules = Pattern
 def redact(docs: DataFrame, work: str, rules: PatternRules = PatternRules()) -> DataFrame:
     """``docs`` with every piece of personal data replaced by its kind in brackets.
 
-    All rows and columns stay; ``n_chars``, where present, follows the new text.
+    All rows and columns stay, whatever their names; ``n_chars``, where present, follows the new text.
     """
     found = find_personal_data(docs, work, rules).filter(F.size("spans") > 0).select(
         F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), F.col("spans").alias("_spans")
@@ -195,12 +198,12 @@ def redact(docs: DataFrame, work: str, rules: PatternRules = PatternRules()) ->
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64("text") == F.col("_digest")), "left")
-    out = joined.withColumn("text", mask("text", "_spans"))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast("bigint"))
-    return out.select(*docs.columns)
+    rows = docs.select(whole_row(docs).alias("row"))
+    joined = rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("_id"))
+                       & (F.xxhash64("row.text") == F.col("_digest")), "left")
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("bigint")}
+    return joined.select("row", mask("row.text", "_spans").alias("masked")).select(
+        *[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.operators.components import connected_components
+from profileflow.llm.text import whole_row
 from profileflow.session import run_folder, stage
 
 QUARTER_BITS = 16
@@ -156,14 +157,15 @@ def near_duplicates(docs: DataFrame, work: str, shingle: int = 3, radius: int =
 def keep_one_per_group(docs: DataFrame, work: str, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` without near copies: of each group, a row with the smallest id stays.
 
-    Of repeated rows with that id, one stays. Ids may be null or repeat in other groups.
+    Of repeated rows with that id, one stays. Ids may be null or repeat in other groups,
+    and further columns may have any name.
     """
     first = _grouped(docs, work, shingle, radius).groupBy("component").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("_id"), F.col("digest").alias("_of"))).alias("x"))
-    keyed = docs.withColumn("_digest", F.xxhash64("text"))
-    kept = keyed.join(first.select("x._id", "x._of"), F.col("doc_id").eqNullSafe(F.col("_id"))
-                      & (F.col("_digest") == F.col("_of")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    keyed = docs.select(whole_row(docs).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
+    kept = keyed.join(first.select("x._id", "x._of"), F.col("id").eqNullSafe(F.col("_id"))
+                      & (F.col("digest") == F.col("_of")), "left_semi")
+    return kept.dropDuplicates(["id", "digest"]).select("row.*")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -59,6 +59,11 @@ def window_hashes(tokens: Column, width: int) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` in one, so that columns added beside it can have any name."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def random_piece(text: Column, chars: int) -> Column:
     """A piece of ``chars`` characters from anywhere in ``text``, the same one each time; all of a shorter text."""
     spare = F.length(text) - F.lit(chars)

@@ -1,5 +1,7 @@
 """The text-corpus operators against plain-Python versions, on rows made up here."""
 
+import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -7,7 +9,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from profileflow.llm import fingerprints, licenses, line_frequency, mixing, personal_data, simhash
+from profileflow.llm import (fingerprints, language, licenses, line_frequency, mixing, packing, personal_data,
+                             simhash)
 
 SPACE = r"[ \t-\r]+"
 SCHEMA = "doc_id bigint, text string, source string, row string, size int, hash int"
@@ -58,7 +61,7 @@ def test_common_lines_are_removed_and_depleted_documents_marked(spark, tmp_path,
     rows += [(100, "menu 7", "a"), (101, "Menu 1\nwords", "b"), (102, None, "a")]
     rows += [(200 + i, "copied page", "a") for i in range(50)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
-    limits = line_frequency.LineLimits(min_documents=10, max_share=0.2)
+    limits = line_frequency.LineLimits(min_documents=10)
     got = {r["doc_id"]: r for r in line_frequency.judge_documents(docs, str(tmp_path), limits).collect()}
     assert len(got) == len(rows)
     assert all(got[i]["n_common_lines"] == 1 and not got[i]["depleted"] for i in range(40))
@@ -74,13 +77,31 @@ def test_common_lines_are_removed_and_depleted_documents_marked(spark, tmp_path,
     assert line_frequency.judge_documents(empty, str(tmp_path)).count() == 0
 
 
-def test_common_lines_of_a_large_host(spark, tmp_path):
-    """A made-up host of 1,000 pages, of which 30 hold little but the same notice."""
-    rows = [(i, f"text {i * 'x'} that only this page has\n" + "one two three four " * (i % 2), "a") for i in range(970)]
-    rows += [(1000 + i, f"this notice stands on some of the pages\n{i * 'y'}z", "a") for i in range(30)]
+def test_depleted_documents_of_small_and_large_hosts(spark, tmp_path):
+    """Against plain counting. Notices are made up; on the larger host it takes more documents to mark one."""
+    rnd, rows = random.Random(8), []
+    for host, n in (("small", 300), ("large", 2500), (None, 60)):
+        for i in range(n):
+            own = " ".join(f"{host}{i}w{k}" for k in range(rnd.randint(1, 12)))
+            notices = [f"Notice  {kind} stands on some pages {i}" for kind, share in (("a", 22), ("b", 29), ("c", 33), ("d", 60))
+                       if rnd.random() < share / n]
+            rows.append((len(rows), "\n".join([own, *notices]), host))
+    documents, lines = defaultdict(set), defaultdict(set)
+    tidy = lambda line: re.sub("[0-9]+", "0", " ".join(line.lower().split()))
+    for _, text, host in rows:
+        documents[host].add(text)
+        for line in text.split("\n"):
+            lines[host, tidy(line)].add(text)
+    limit = {host: 20 * max(1, len(texts) / 400) ** 0.25 for host, texts in documents.items()}
+    want = set()
+    for i, text, host in rows:
+        gone = sum(len(x.split()) for x in text.split("\n") if len(lines[host, tidy(x)]) > limit[host])
+        if gone > 0.7 * len(text.split()):
+            want.add(i)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     got = line_frequency.judge_documents(docs, str(tmp_path)).collect()
-    assert {r["doc_id"] for r in got if r["depleted"]} == set(range(1000, 1030))
+    assert {r["doc_id"] for r in got if r["depleted"]} == want
+    assert {rows[i][2] for i in want} == {"small", "large", None}
 
 
 def test_simhash_groups(spark, docs, rows, tmp_path, empty):
@@ -277,3 +298,52 @@ def test_fixed_formats_match_plain_patterns():
                 and (k != 3 or 9 <= len(re.sub(r"\D", "", m[0])) <= 15)]
         assert [f for f in personal_data.fixed_formats(text) if f[1] != 2] == sorted(want), text
     assert personal_data.fixed_formats("pay 4111 1111-1111 1111, not 4111111111111112") == [(4, 2, 23)]
+
+
+def test_edited_texts_and_their_likeness(spark, tmp_path):
+    """Texts of up to 128 shingles, for which sketches are exact."""
+    rnd = random.Random(6)
+    texts = [None, "", "é", "one two", " ".join(f"w{i}" for i in range(100))]
+    texts += [" ".join(rnd.choices("abcdé", k=rnd.randint(1, 60))) for _ in range(40)]
+    rows = list(zip(rnd.sample(range(10**6), len(texts)), texts))
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def shingles(text):
+        w = split_words(text)
+        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+
+    likeness = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    ordered = sorted(((i, t or "") for i, t in rows), reverse=True)
+    got = {r["doc_id"]: r for r in fingerprints.edited_fingerprints(spark, str(tmp_path)).collect()}
+    assert len(got) == len(rows)
+    for (i, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        half, r = len(text) // 2, got[i]
+        edited = text[:len(text) - half] + following[:half]
+        own = shingles(text)
+        assert r["n_chars"] == len(text) and r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert r["near_edited"] == pytest.approx(likeness(own, shingles(edited)))
+        assert r["near_next"] == pytest.approx(likeness(own, shingles(following)))
+        assert r["kept_in_edited"] == pytest.approx(len(own & shingles(edited)) / len(own) if own else 1.0)
+        assert r["n_shingles"] == len(own)
+
+
+def test_rows_pass_the_stages_whatever_else_they_hold(spark, tmp_path):
+    """Columns named like those the operators add, a null id, and ids that pandas would round beside it."""
+    odd = ["_id", "_of", "_digest", "_row", "_spans", "row", "id", "digest", "given", "part", "found", "masked",
+           "lang_pred", "lang_rejected", "a b.c"]
+    texts = ["the cat and the dog went home " * 4, "call +49 30 1234567 or write to me@example.org now", "another text of words"]
+    ids = [2**60 + 1, None, 2**60 + 3]
+    rows = [(i, t, len(t), "s", "en", *[f"{c}{n}" for c in odd]) for n, (i, t) in enumerate(zip(ids, texts))]
+    names = ["doc_id", "text", "n_chars", "source", "lang", *odd]
+    types = ["bigint", "string", "bigint", *["string"] * (len(names) - 3)]
+    docs = spark.createDataFrame(rows, ", ".join(f"`{n}` {t}" for n, t in zip(names, types)))
+    kept = lambda result: sorted((tuple(r) for r in result.collect()), key=str)
+    assert kept(language.keep_identified(docs, language.train(docs))) == sorted(rows, key=str)
+    assert kept(simhash.keep_one_per_group(docs, str(tmp_path / "a"))) == sorted(rows, key=str)
+    masked = "call [PHONE] or write to [EMAIL] now"
+    changed = [(*r[:1], masked, len(masked), *r[3:]) if r[0] is None else r for r in rows]
+    assert kept(personal_data.redact(docs, str(tmp_path / "b"))) == sorted(changed, key=str)
+    mixed = mixing.mixed_documents(docs, str(tmp_path / "c"), mixing.MixPlan(block_words=4))
+    assert mixed.columns == names and {tuple(r)[3:] for r in mixed.collect()} == {r[3:] for r in rows}
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert {r["doc_id"] for r in packing.pack(docs, vocabulary, str(tmp_path / "d")).collect()} == set(ids)

@@ -190,10 +190,21 @@ class Schedule:
             yield tuple(column[keep] for column in (doc, begin - start[doc], size, number, offset))
 
 
+def _narrow(ids: bytes) -> bytes:
+    """32-bit numbers as 16-bit ones if they all fit, as those of most vocabularies do."""
+    numbers = np.frombuffer(ids, "<u4")
+    return ids if len(ids) and numbers.max() >> 16 else numbers.astype("<u2").tobytes()
+
+
+def _wide(ids: bytes, tokens: int) -> bytes:
+    """The 32-bit numbers that :func:`_narrow` was given."""
+    return ids if len(ids) == 4 * tokens else np.frombuffer(ids, "<u2").astype("<u4").tobytes()
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, source, part, place, tokens, ids`` per row of ``docs``.
 
-    ``ids`` are the token ids as little-endian unsigned 32-bit numbers, with
+    ``ids`` are the token ids as little-endian unsigned numbers of 16 bits, or of 32 if one needs them, with
     the end-of-document id behind them; ``part`` numbers the task and
     ``place`` the row in it. Null texts count as empty.
     """
@@ -206,7 +217,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             out = [encoder.encode(text or "") + end for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "source": batch["source"], "part": part,
                                 "place": range(place, place + len(out)),
-                                "tokens": [len(x) // 4 for x in out], "ids": out})
+                                "tokens": [len(x) // 4 for x in out], "ids": list(map(_narrow, out))})
             place += len(out)
 
     # Ids pass as text, since pandas would round large numbers beside a null.
@@ -290,7 +301,8 @@ def pack(docs: DataFrame, tokenizer_file: str, work: str, window: int = WINDOW,
         _encoder.cache_clear()  # a worker process may have kept it from tokenizing
         schedule = Schedule(lengths, shares, window)
         for batch in _steps(batches):
-            ids, own_id, own_tokens = (batch[c].array for c in ("ids", "doc_id", "tokens"))
+            own_id, own_tokens = batch["doc_id"].array, batch["tokens"].array
+            ids = list(map(_wide, batch["ids"], batch["tokens"]))
             for doc, begin, length, number, offset in schedule.cut(
                     *(batch[c].to_numpy(np.int64) for c in ("queue", "start", "tokens"))):
                 crc = [zlib.crc32(ids[d][i:j]) for d, i, j in zip(

@@ -151,6 +151,12 @@ def test_texts_encode_as_the_tokenizer_does(vocabulary, monkeypatch):
     assert [np.frombuffer(encoder.encode(text), "<u4").tolist() for text in texts] == want
 
 
+def test_ids_take_two_bytes_where_they_fit():
+    for ids, size in (([], 0), ([1, 65535], 4), ([1, 65536], 8)):
+        raw = np.array(ids, "<u4").tobytes()
+        assert len(packing._narrow(raw)) == size and packing._wide(packing._narrow(raw), len(ids)) == raw
+
+
 def test_windows_follow_the_queue_served_next():
     """Against serving one token at a time; the third queue gets more than its length asks for."""
     lengths, shares, window = np.array([900, 350, 80, 1]), np.array([600.0, 500.0, 230.0, 1.0]), 64

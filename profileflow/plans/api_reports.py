@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from profileflow.functions.profile import parse_iso_utc, utc_year
 from profileflow.operators import api as A
 from profileflow.operators.ages import whole_years_between
+from profileflow.operators.body_shapes import field_history
 from profileflow.operators.ordering import top_k_per_group
 from profileflow.operators.reports import share_of_total
-from profileflow.session import use_utc
+from profileflow.schemas import API_LEAVES
+from profileflow.session import run_folder, use_utc
 from profileflow.sources.tables import read_table
 
 
@@ -124,3 +126,9 @@ def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_responses"),
         F.count(F.when(F.col("_d") > 3600 * 1_000_000, 1)).alias("n_late"),
         F.floor(F.max("_d") / 1_000_000).cast("bigint").alias("max_delay_s"))
+
+
+def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type the API's bodies hold, with its first and last day."""
+    return field_history(_responses(spark, data_dir), [f"results[].{leaf}" for leaf in API_LEAVES],
+                         run_folder(spark, "api_schema_drift"))

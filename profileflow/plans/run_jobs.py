@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profileflow.operators import api as A
-from profileflow.session import use_utc
+from profileflow.operators.bursts import message_bursts, with_latest_before
+from profileflow.session import run_folder, stage, use_utc
 from profileflow.sources.dumps import with_parsed_content
 from profileflow.sources.tables import read_table
 
@@ -102,3 +103,11 @@ def commit_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("bigint").alias("expected_start"), "start_offset")
     return conflict.unionByName(step).unionByName(inverted).dropDuplicates(
         ["partition", "batch_id", "kind"])
+
+
+def producer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each burst of messages per partition, with the last run that had started by its end."""
+    runs = _runs(spark, data_dir).select("run_id", "started_at")
+    bursts = stage(message_bursts(read_table(spark, data_dir, "topic_messages")),
+                   run_folder(spark, "producer_bursts"))
+    return with_latest_before(bursts, "last_sent", runs, "started_at", "run_id")

@@ -91,9 +91,15 @@ def resume_offsets_json(points: DataFrame, topic: str) -> str:
 
 
 def messages_after(messages: DataFrame, points: DataFrame) -> DataFrame:
-    """Messages at or after their partition's resume point."""
-    df = messages.join(points, "partition", "inner")
-    return df.filter(F.col("offset") >= F.col("resume_offset")).drop("resume_offset")
+    """Messages at or after their partition's resume point.
+
+    The points (one per topic partition) become a filter that the scan applies,
+    so files and row groups before them are not read.
+    """
+    pending = F.lit(False)
+    for partition, offset in points.select("partition", "resume_offset").collect():
+        pending = pending | ((F.col("partition") == partition) & (F.col("offset") >= offset))
+    return messages.filter(pending)
 
 
 def new_commits(messages: DataFrame, points: DataFrame, batch_id: int) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profileflow.functions import jsontext as J
+from profileflow.functions.elements import leading_objects
 from profileflow.operators import decode as D
 from profileflow.operators.keys import enforce_key
 from profileflow.operators.ordering import first_per_key
 from profileflow.schemas import DEFAULT_TOPIC, FLAT_FIELDS, STORED_COLUMNS
-from profileflow.session import run_folder, use_utc
+from profileflow.session import path_exists, run_folder, stage, use_utc
 from profileflow.sinks.topic import publish_to_folder, to_messages
 from profileflow.sinks.users_table import UsersTable
 from profileflow.sources.dumps import dump_elements, unparseable_dumps, with_parsed_content
@@ -132,3 +133,42 @@ def topic_backfill_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.parquet(work + "/profiles")
     publish_to_folder(to_messages(rows, FLAT_FIELDS, DEFAULT_TOPIC), work + "/topic")
     return rows
+
+
+def salvaged_elements(dumps: DataFrame) -> DataFrame:
+    """The complete profiles of dumps that begin as an array but are no valid JSON.
+
+    Gives each object that has only valid JSON before it, fields as the producer wrote them.
+    The element in which a text breaks off is lost.
+    """
+    broken = with_parsed_content(dumps.select("file_id", "run_id", "content")).filter("_items is null").select(
+        "file_id", "run_id", J.trim_space(F.col("content")).alias("content")).filter("content like '[%'")
+    elements = broken.select("file_id", "run_id", F.posexplode(leading_objects("content")).alias("position", "_text"))
+    elements = elements.filter("_text is not null").withColumn("element", F.try_parse_json("_text"))
+    return D.decode_elements(elements, keep=["file_id", "run_id", "position"], raw=True)
+
+
+def republish_lost(lost: DataFrame, folder: str) -> None:
+    """Publish the first profile of each id by (file_id, position), unless the topic in ``folder`` has the id."""
+    spark = lost.sparkSession
+    first = first_per_key(lost, ["id"], POSITION, [f for f in FLAT_FIELDS if f != "id"])
+    if path_exists(spark, folder):
+        there = D.decode_ids(spark.read.parquet(folder), keep=["partition", "offset"]).select("id")
+        first = first.join(there, "id", "left_anti")
+    publish_to_folder(to_messages(first, FLAT_FIELDS, DEFAULT_TOPIC), folder)
+
+
+def dump_salvage(spark: SparkSession, data_dir: str, topic_folder: str | None = None) -> DataFrame:
+    """Profiles recovered from dumps cut off mid-write; those found nowhere else are published again.
+
+    ``is_lost`` marks ids that neither the topic nor the users table holds. With a kept
+    ``topic_folder`` a repeated call publishes nothing more.
+    """
+    work = run_folder(spark, "dump_salvage")
+    rows = salvaged_elements(_dumps(spark, data_dir))
+    known = _topic_ids(spark, data_dir).union(read_table(spark, data_dir, "users").select("id")).distinct()
+    rows = stage(rows.join(known.withColumn("_known", F.lit(True)), "id", "left").select(
+        "file_id", "run_id", "position", *FLAT_FIELDS,
+        (F.col("id").isNotNull() & F.col("_known").isNull()).alias("is_lost")), f"{work}/salvaged")
+    republish_lost(rows.filter("is_lost"), topic_folder or f"{work}/topic")
+    return rows

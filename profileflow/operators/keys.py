@@ -43,12 +43,12 @@ def enforce_key(candidates: DataFrame, stored_ids: DataFrame, order_cols: list[s
     df = df.withColumn("_invalid", invalid_reason())
     valid = df.filter(F.col("_invalid").isNull()).drop("_invalid")
     stored = stored_ids.select("id").distinct().withColumn("_stored", F.lit(True))
-    firsts = first_per_key(valid, ["id"], order_cols)
-    kept = firsts.join(stored, "id", "left_anti")
-
-    first_key = firsts.select("id", F.struct(*[F.col(c) for c in order_cols]).alias("_first"))
     me = F.struct(*[F.col(c) for c in order_cols])
-    flagged = valid.join(stored, "id", "left").join(first_key, "id", "left")
+    # The verdict on an id is found with one row per id; the candidates, of which many may share an id, join once.
+    firsts = first_per_key(valid, ["id"], order_cols).join(stored, "id", "left")
+    kept = firsts.filter(F.col("_stored").isNull()).drop("_stored")
+
+    flagged = valid.join(firsts.select("id", "_stored", me.alias("_first")), "id")
     reason = F.when(F.col("_stored"), F.lit("already_stored")).when(
         me != F.col("_first"), F.lit("repeated"))
     refused_valid = flagged.select(*provenance, "id", reason.alias("reason")).filter(

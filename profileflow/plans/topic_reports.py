@@ -88,15 +88,13 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     dec = stage(_decoded(spark, data_dir, ["id"]).select(*ARRIVAL, "id"),
                 run_folder(spark, "primary_key_violations") + "/decoded")
     stored = read_table(spark, data_dir, "users").select("id").withColumn("_stored", F.lit(True))
-    firsts = _first_arrivals(dec, []).select(
-        "id", F.struct(*[F.col(c) for c in ARRIVAL]).alias("_first"))
-    df = dec.join(stored, "id", "left").join(firsts, "id", "left")
     me = F.struct(*[F.col(c) for c in ARRIVAL])
-    reason = (F.when(F.col("id").isNull(), "null_id")
-              .when(F.col("_stored"), "already_stored")
-              .when(me != F.col("_first"), "repeated"))
-    return df.select("partition", "offset", "id", reason.alias("reason")).filter(
+    # One row per id meets the stored ids; the messages, of which many may share an id, join once.
+    firsts = _first_arrivals(dec, []).select("id", me.alias("_first")).join(stored, "id", "left")
+    reason = F.when(F.col("_stored"), "already_stored").when(me != F.col("_first"), "repeated")
+    refused = dec.join(firsts, "id").select("partition", "offset", "id", reason.alias("reason")).filter(
         F.col("reason").isNotNull())
+    return refused.union(dec.filter("id is null").select("partition", "offset", "id", F.lit("null_id")))
 
 
 def message_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

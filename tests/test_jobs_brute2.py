@@ -269,17 +269,14 @@ def test_hourly_fetch_publish_outputs(spark, case):
     assert quarantine == len(case.responses) - len(want)
 
 
-def test_windowed_counts_match_batch_for_closed_windows(spark, case):
+def test_windowed_counts_match_batch(spark, case):
     rows = SJ.stream_windowed_message_counts(spark, case.dir).collect()
-    got = {r.window_start: r.n_messages for r in rows}
     n = Counter(m["timestamp"].replace(minute=m["timestamp"].minute // 10 * 10, second=0,
                                        microsecond=0) for m in case.messages)
-    # One micro-batch: nothing is late; every emitted window is complete.
-    for w, k in got.items():
-        assert n[w] == k
-    latest = max(m["timestamp"] for m in case.messages)
-    closed = {w for w in n if w + dt.timedelta(minutes=10) <= latest - dt.timedelta(hours=1)}
-    assert closed <= set(got)
+    # One micro-batch: nothing is late.
+    assert len(rows) == len(n) and {r.window_start: r.n_messages for r in rows} == n
+    closes = max(m["timestamp"] for m in case.messages) - dt.timedelta(hours=1)
+    assert {r.window_start for r in rows if r.is_open} == {w for w in n if w + dt.timedelta(minutes=10) > closes}
 
 
 def test_dedup_within_watermark_keeps_first_of_each_id(spark, case):

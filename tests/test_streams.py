@@ -170,3 +170,19 @@ def test_second_resume_appends_nothing(spark, small, tmp_path):
     assert first > 0
     assert resume_from_commits(spark, topic, commits, table, work).count() == 0
     assert table.read().count() == n
+
+
+def test_windowed_counts_drop_late_messages_and_mark_open_windows(spark, tmp_path):
+    from profileflow.streaming.windows import stream_windowed_counts
+    topic, at = str(tmp_path / "topic"), "2024-10-05 {}:00"
+    batches = [["00:01", "12:01"], ["12:03", "12:03"], ["00:05", "11:30"]]  # 00:05 is behind the watermark
+    offset = 0
+    for times in batches:
+        rows = [(b"{}", "t", 0, offset + i, at.format(t)) for i, t in enumerate(times)]
+        offset += len(rows)
+        df = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint, at string")
+        df.selectExpr("cast(null as binary) key", "value", "topic", "partition", "offset",
+                      "cast(at as timestamp) timestamp", "0 timestampType").coalesce(1).write.mode("append").parquet(topic)
+    got = stream_windowed_counts(spark, topic, str(tmp_path / "work"), max_files_per_trigger=1).collect()
+    assert {(r.window_start.strftime("%H:%M"), r.n_messages, r.is_open) for r in got} == {
+        ("00:00", 1, False), ("11:30", 1, True), ("12:00", 3, True)}

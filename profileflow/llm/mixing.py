@@ -177,7 +177,9 @@ def mix(docs: DataFrame, work: str, plan: MixPlan = MixPlan(),
     high = F.least(end, (F.col("block") + 1) * b)
     parts = parts.select("row", "source", "block", (low - F.col("start")).alias("begin"),
                          (high - low).alias("words"))
-    t = taken.select(F.col("source").alias("_s"), F.col("block").alias("_b"), "times")
+    # There is a row per block of the mix, but its size is estimated from the few rows of the targets:
+    # without the hint it may be broadcast, whole, through the driver.
+    t = taken.select(F.col("source").alias("_s"), F.col("block").alias("_b"), "times").hint("merge")
     pieces = parts.join(t, (F.col("block") == F.col("_b")) & F.col("source").eqNullSafe(F.col("_s"))
                         ).select("row", "begin", "words", "times")
     t = targets.select(F.col("source").alias("_s"), "source_size", "target")

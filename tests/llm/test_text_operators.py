@@ -207,6 +207,13 @@ def test_mixture(spark, docs, rows, tmp_path, empty):
     assert mixing.mix(empty, str(tmp_path / "c"), plan)[1].count() == 0
 
 
+def test_blocks_of_the_mix_are_not_broadcast(docs, tmp_path):
+    _, pieces = mixing.mix(docs, str(tmp_path))
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "[block#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_license_phrases(docs, rows, empty):
     got = licenses.scan(docs).collect()
     assert len(got) == len(rows)

@@ -172,6 +172,29 @@ def test_similar_names_finds_every_name_within_two_edits(spark):
     assert similar_names(spark.createDataFrame([], schema)).count() == 0
 
 
+@pytest.mark.parametrize("most_compared", [3, 1000])
+def test_similar_names_are_complete_in_crowds_and_outside(spark, most_compared):
+    rng = random.Random(6)
+    day = dt.date(1990, 1, 1)
+    names = ["".join(rng.choices("ab", k=rng.randint(6, 12))) for _ in range(120)]
+    people = [(f"p{i:03}", n, day) for i, n in enumerate(names)]
+    found = similar_names(spark.createDataFrame(people, "id string, name string, born date"), most_compared)
+    got = {r["id"]: r for r in found.collect()}
+    assert set(got) == {b[0] for a, b in itertools.combinations(people, 2) if edits(a[1], b[1]) <= 2}
+    for i, r in got.items():
+        assert r["similar_id"] < i and edits(names[int(i[1:])], names[int(r["similar_id"][1:])]) == r["distance"]
+
+
+def test_only_crowded_names_are_matched_by_patterns(spark, monkeypatch):
+    from profileflow.operators import similar_names as S
+    given = []
+    matched = S._matched
+    monkeypatch.setattr(S, "_matched", lambda names: given.append(names) or matched(names))
+    people = [(f"p{i:02}", f"{i:02}" * 5, dt.date(1990, 1, 1)) for i in range(50)]
+    S.similar_names(spark.createDataFrame(people, "id string, name string, born date")).collect()
+    assert [names.count() for names in given] == [0]
+
+
 def test_resume_skips_what_was_committed_in_the_scan(spark, small_dir):
     from profileflow.streaming.topic_to_users import messages_after
     topic = spark.read.parquet(f"{small_dir}/topic_messages.parquet")

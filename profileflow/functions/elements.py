@@ -4,6 +4,9 @@ Parsed values lose their original spelling, and a text that breaks off does
 not parse at all. These functions find the elements in the text itself, so a
 cut-off array gives up its complete ones and an array can lose some elements
 while the others keep every character.
+
+Whole files pass through them, so they take rows in Spark's small pickled
+batches: an Arrow batch holds thousands of rows, whatever their length.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from __future__ import annotations
 import json
 import re
 
-import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,24 +47,18 @@ def element_spans(text: str) -> list[tuple[int, int]]:
     return spans
 
 
-def _objects(text: str | None) -> list[str | None]:
+@F.udf(T.ArrayType(T.StringType()), useArrow=False)
+def leading_objects(text: str | None) -> list[str | None]:
+    """The elements before an array's first fault: objects as text, anything else as NULL."""
     elements = [text[start:end].strip() for start, end in element_spans(text or "")]
     return [e if e.startswith("{") else None for e in elements]
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def leading_objects(texts: pd.Series) -> pd.Series:
-    """The elements before an array's first fault: objects as text, anything else as NULL."""
-    return texts.map(_objects)
-
-
-def _without(text: str, positions) -> str:
+@F.udf(T.StringType(), useArrow=False)
+def without_elements(text: str | None, positions: list[int] | None) -> str | None:
+    """A valid array less the elements at ``positions``; the others keep their text. NULL gives NULL."""
+    if text is None:
+        return None
     spans, gone = element_spans(text), set(positions)
     kept = ",".join(text[start:end] for i, (start, end) in enumerate(spans) if i not in gone)
     return "[" + kept + text[spans[-1][1]:]
-
-
-@F.pandas_udf(T.StringType())
-def without_elements(texts: pd.Series, positions: pd.Series) -> pd.Series:
-    """A valid array less the elements at ``positions``; the others keep their text. NULL gives NULL."""
-    return pd.Series([None if t is None else _without(t, p) for t, p in zip(texts, positions)], dtype=object)

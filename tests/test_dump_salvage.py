@@ -69,3 +69,11 @@ def test_nothing_behind_a_fault_is_salvaged(spark):
              '[{"id": "f"}]', "[" * 100_000]
     df = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "file_id bigint, run_id bigint, content string")
     assert {(r.file_id, r.id) for r in salvaged_elements(df).collect()} == {(0, "a"), (3, "e")}
+
+
+def test_whole_files_reach_python_in_small_batches(spark):
+    from profileflow.functions.elements import leading_objects, without_elements
+    files = spark.createDataFrame([('[{"a": 1}, 2]', [1]), (None, [0])], "content string, gone array<int>")
+    df = files.select(leading_objects("content").alias("objects"), without_elements("content", "gone").alias("rest"))
+    assert [tuple(r) for r in df.collect()] == [(['{"a": 1}', None], '[{"a": 1}]'), ([], None)]
+    assert "ArrowEvalPython" not in df._jdf.queryExecution().executedPlan().toString()

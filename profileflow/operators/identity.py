@@ -1,6 +1,6 @@
 """Identity resolution: ids linked by a shared e-mail, phone or username.
 
-Links form a bipartite graph of ids and attribute values, whose connected
+Links form a graph of ids and attribute values, whose connected
 components are the clusters. A value shared by a huge number of ids is one
 pre-aggregated key; no pairs of ids are ever generated.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from profileflow.functions.jsontext import trim_space
 from profileflow.operators.components import connected_components
+from profileflow.session import stage
 
 
 def identity_links(profiles: DataFrame) -> DataFrame:
@@ -29,12 +30,19 @@ def identity_links(profiles: DataFrame) -> DataFrame:
 def connected_ids(links: DataFrame, work: str) -> DataFrame:
     """Per linked id, ``label``: the smallest id of its connected component.
 
-    Ids sort before the values that link them, so the smallest node of a
-    component is an id. Every round of labelling is a table under ``work``.
+    Ids are numbered, and each is linked to the lowest number among those who share
+    a value with it, so labelling handles pairs of numbers instead of texts. Every round
+    of labelling is a table under ``work``.
     """
-    edges = links.select(F.concat(F.lit("0:"), "id"), "value")
-    found = connected_components(edges, work).filter(F.col("node").startswith("0:"))
-    return found.select(F.expr("substring(node, 3)").alias("id"), F.expr("substring(component, 3)").alias("label"))
+    links = stage(links, f"{work}/links")
+    numbers = stage(links.select("id").distinct().withColumn("node", F.monotonically_increasing_id()),
+                    f"{work}/numbers")
+    shared = stage(links.join(numbers, "id").select("value", "node"), f"{work}/shared")
+    lowest = shared.groupBy("value").agg(F.min("node").alias("low"))
+    edges = shared.join(lowest, "value").select("node", "low")
+    found = stage(connected_components(edges, work).join(numbers, "node").select("id", "component"), f"{work}/found")
+    labels = found.groupBy("component").agg(F.min("id").alias("label"))
+    return found.join(labels, "component").select("id", "label")
 
 
 def clusters(profiles: DataFrame, work: str) -> DataFrame:

@@ -5,7 +5,7 @@ component, alternating two steps: every node links its larger neighbours to
 the smallest node it knows (large star), then its smaller neighbours too
 (small star). Distances at least halve, so a chain of n nodes takes about
 log n rounds. Neighbours are never gathered: a node with very many of them
-is one pre-aggregated minimum and one join key that adaptive execution can split.
+is one pre-aggregated minimum, which is broadcast to their edges.
 """
 
 from __future__ import annotations
@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 
 from profileflow.session import stage
 
+HUB = 100_000  # neighbours
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node it knows."""
-    both = edges.union(edges.select("b", "a"))
-    least = both.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
-    least = least.select("n", F.least("n", "m").alias("m"))
-    up = both.filter("b > a").join(least, F.col("a") == F.col("n"))
-    return up.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    """Link each node's larger neighbours to the smallest node it knows; edges have a > b."""
+    # A node without a smaller neighbour is itself the smallest it knows, and its edges stay.
+    least = edges.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
+    # Nodes with very many neighbours are few: theirs are looked up where the edges lie, not gathered in one task.
+    hubs = edges.groupBy("b").count().filter(F.col("count") > HUB).select("b")
+    known = F.broadcast(hubs.join(least, F.col("b") == F.col("n"), "left").select("b", "m"))
+    near = edges.join(known, "b")
+    far = edges.join(F.broadcast(hubs), "b", "left_anti").join(least, F.col("b") == F.col("n"), "left")
+    return near.select("a", F.coalesce("m", "b").alias("b")).union(
+        far.select("a", F.coalesce("m", "b").alias("b"))).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

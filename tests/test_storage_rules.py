@@ -64,6 +64,26 @@ def test_long_chains_are_one_component(spark, tmp_path, n):
     assert len(list(tmp_path.glob("round=*"))) <= 14
 
 
+def test_edges_of_a_hub_are_not_gathered(spark, tmp_path, monkeypatch):
+    from profileflow.operators import components
+    monkeypatch.setattr(components, "HUB", 5)
+    edges = [(0, i) for i in range(1, 20)] + [(19, 30), (30, 31), (40, 41)] + [(50, i) for i in range(45, 60)]
+    got = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), str(tmp_path)).collect()
+    assert {r["node"]: r["component"] for r in got} == {
+        **dict.fromkeys([*range(20), 30, 31], 0), 40: 40, 41: 40, **dict.fromkeys(range(45, 60), 45)}
+
+
+def test_clusters_are_labelled_by_number(spark, tmp_path, monkeypatch):
+    from profileflow.operators import identity
+    seen = []
+    monkeypatch.setattr(identity, "connected_components",
+                        lambda edges, work: seen.append(edges) or connected_components(edges, work))
+    profiles = spark.createDataFrame([("b", "x@m.example", None, None), ("a", "x@m.example", None, None)],
+                                     "id string, email string, phone string, username string")
+    assert {tuple(r) for r in clusters(profiles, str(tmp_path)).collect()} == {("a", "a", 2), ("b", "a", 2)}
+    assert [t for _, t in seen[0].dtypes] == ["bigint", "bigint"]
+
+
 def test_golden_record_takes_latest_values_and_falls_back_to_the_stored_row(spark, tmp_path):
     schema = "id string, email string, phone string, username string, city string, at int"
     profiles = spark.createDataFrame([
